@@ -1,0 +1,73 @@
+"""Joins that stay balanced when the data is skewed.
+
+``bounded_broadcast`` broadcasts a side only after checking that it holds at
+most a given number of rows.  ``salted_join`` splits hot keys of a large
+input over several tasks: it is meant for row-level lookups where the rows
+themselves must be kept, so aggregating before the join is not possible.
+Where a job only needs aggregates, it aggregates first instead, which needs
+no salting at all.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits_in(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    Larger inputs are returned unchanged and joined with a shuffle; adaptive
+    execution may still broadcast them if their runtime size is small.
+    """
+    return F.broadcast(df) if fits_in(df, max_rows) else df
+
+
+def hot_keys(df: DataFrame, key: str, share_per_task: float | None = None) -> DataFrame:
+    """Keys of ``df`` holding more rows than one task should take, with a salt count.
+
+    A key is hot when it has more than ``total / (4 * partitions)`` rows (or
+    ``share_per_task * total``).  There can be at most 4 * partitions such
+    keys, so the result is small enough to broadcast by construction.  Each hot
+    key gets ``_salts`` = ceil(rows / threshold) buckets.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = share_per_task or 1.0 / (4 * parts)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    threshold = max(1, int(total * share))
+    return (counts.where(F.col("_rows") > threshold)
+            .select(key, F.ceil(F.col("_rows") / F.lit(threshold)).cast("int").alias("_salts")))
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join ``fact`` to ``dim`` on ``key``, spreading hot fact keys over several tasks.
+
+    Supports inner, left outer, left semi and left anti joins, whose results
+    do not depend on how the fact rows are spread.  Each hot key's fact rows
+    are split into ``_salts`` buckets by a hash of the whole row, and its
+    dimension rows are copied once per bucket; the copies are bounded by
+    ``hot_keys``.  Cold keys take salt 0 and join as usual.
+    """
+    if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = hot if hot is not None else hot_keys(fact, key)
+    hot = F.broadcast(hot)
+    fact_cols = fact.columns
+    salted_fact = (fact.join(hot, key, "left")
+                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                               .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]),
+                                                 F.col("_salts"))))
+                   .drop("_salts"))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+                  .drop("_salts"))
+    joined = salted_fact.join(salted_dim, [key, "_salt"], how)
+    return joined.drop("_salt")
