@@ -6,6 +6,7 @@ whole-stage code generation and Catalyst can push predicates built from them.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Iterable
 
@@ -119,3 +120,19 @@ def phone_key(c: str | Column) -> Column:
     national = F.when((F.length(digits) == 11) & digits.startswith("1"),
                       F.substring(digits, 2, 10)).otherwise(digits)
     return F.when(F.length(national) >= 7, national)
+
+
+def event_time(wall_clock_ntz: str | Column) -> Column:
+    """A TIMESTAMP_NTZ wall-clock value as an instant (TIMESTAMP), read as UTC, to whole seconds.
+
+    Event-time watermarks need an instant.  Reading the wall clock as UTC
+    keeps whole hours and days aligned to the wall clock whatever the
+    session time zone is.
+    """
+    return F.timestamp_seconds(F.unix_timestamp(col(wall_clock_ntz)))
+
+
+def wall_clock(instant: str | Column) -> Column:
+    """Inverse of ``event_time``: the UTC wall clock of an instant as TIMESTAMP_NTZ."""
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(col(instant)))

@@ -25,6 +25,16 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for the streaming jobs, applied before a query first starts (they
+# are fixed in its checkpoint afterwards): state in RocksDB on executor-local
+# disk with changelog checkpoints, so large keyed state does not live on the
+# heap and each batch uploads only its changes.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quayside") -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
