@@ -6,7 +6,6 @@ whole-stage code generation and Catalyst can push predicates built from them.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 from collections.abc import Iterable
 
@@ -134,5 +133,5 @@ def event_time(wall_clock_ntz: str | Column) -> Column:
 
 def wall_clock(instant: str | Column) -> Column:
     """Inverse of ``event_time``: the UTC wall clock of an instant as TIMESTAMP_NTZ."""
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(col(instant)))
