@@ -139,3 +139,167 @@ def generate_order_lines(spark: SparkSession, source_dir: str, start: str = "202
     schema = ("order_id long, customer_id long, customer_name string, customer_segment string, order_status string, "
               "item_id string, item_name string, item_price double, total double, ds date")
     return spark.read.schema(schema).parquet(out).select(*OUTPUT_COLUMNS)
+
+
+# ------------------------------------------------ customer and shop tables
+
+# Values of the lake customer dimension's descriptive columns.
+CUSTOMER_TYPES = ["B2B", "B2C", "Wholesale"]
+LOYALTY_TIERS = ["Gold", "Silver", "Bronze", "New"]
+REGIONS = ["North", "South", "East", "West", "Central"]
+ACQUISITION_CHANNELS = ["Online", "Referral", "Direct", "Partner", "Social Media", "Email Campaign"]
+# Values of the shop's customer and order columns.
+SHOP_SEGMENTS = ["high_value", "medium_value", "low_value", "undefined"]
+SHOP_COUNTRIES = ["USA", "Canada", "Mexico", "Brazil", "Argentina"]
+SHOP_STATUSES = ["pending", "shipped", "delivered", "cancelled"]
+PAYMENT_METHODS = ["credit_card", "paypal", "bank_transfer"]
+# Invented place and street names for addresses.
+CITIES = ["Alder Falls", "Brookmere", "Cedar Point", "Dunwick", "Eastholm", "Fernvale", "Glenport", "Harrowgate"]
+STATES = ["Avalon", "Brenmoor", "Calder", "Dorrin", "Estmark", "Farrow"]
+STREETS = ["Oak", "Mill", "Lake", "Hill", "Station", "Church", "Park", "River"]
+
+ACTIVE_WITHIN_DAYS = 180  # a customer is active when the last order is at most this many days old
+
+
+def _name(seed: int, key: Column) -> Column:
+    return F.concat_ws(" ", _pick(seed, "first", FIRST_NAMES, key), _pick(seed, "last", LAST_NAMES, key))
+
+
+def _money(seed: int, tag: str, low: int, high: int, key: Column) -> Column:
+    """An amount in [low, high] with two decimals."""
+    return _uniform(seed, tag, low * 100, high * 100, key) / F.lit(100.0)
+
+
+def _street_address(seed: int, tag: str, key: Column) -> Column:
+    return F.format_string("%d %s Street", _uniform(seed, tag + "number", 1, 9999, key),
+                           _pick(seed, tag + "street", STREETS, key))
+
+
+def _zip(seed: int, tag: str, key: Column) -> Column:
+    return F.lpad(_uniform(seed, tag, 501, 99950, key).cast("string"), 5, "0")
+
+
+def generate_customer_dimension(spark: SparkSession, customers: int, seed: int, as_of: str | dt.date,
+                                id_range: tuple[int, int] = DEFAULT_CUSTOMER_RANGE) -> DataFrame:
+    """A lake customer dimension of ``customers`` rows with unique ids sampled from ``id_range``.
+
+    Ids are ``low + (a * n + b) mod span`` for row n, with ``a`` coprime to
+    the span, so they are distinct without any shuffle; the range must hold
+    at least ``customers`` ids.  Recency is derived from ``as_of``:
+    acquisition within the three years before it, last order between
+    acquisition and ``as_of``, active when that order is at most 180 days old;
+    the average order value is lifetime value over order count, to the cent.
+    """
+    low, high = id_range
+    span = high - low + 1
+    if customers > span:
+        raise ValueError(f"id range {id_range} holds fewer than {customers} ids")
+    extract = as_date(as_of)
+    a = _coprime_multiplier(span)
+    key = F.col("id")
+    acquired = F.date_sub(F.lit(extract), _uniform(seed, "acquired", 1, 3 * 365, key).cast("int"))
+    rows = spark.range(customers).select(
+        (F.lit(low) + F.pmod(key * F.lit(a) + F.lit(seed % span), F.lit(span))).alias("customer_id"),
+        _name(seed, key).alias("customer_name"),
+        F.format_string("customer%d@example.com", key).alias("email"),
+        F.format_string("(%03d) %03d-%04d", _uniform(seed, "area", 200, 999, key),
+                        _uniform(seed, "exchange", 200, 999, key), _uniform(seed, "line", 0, 9999, key))
+        .alias("phone"),
+        _pick(seed, "segment", SEGMENTS, key).alias("segment"),
+        _pick(seed, "type", CUSTOMER_TYPES, key).alias("customer_type"),
+        _pick(seed, "tier", LOYALTY_TIERS, key).alias("loyalty_tier"),
+        _pick(seed, "city", CITIES, key).alias("city"), _pick(seed, "state", STATES, key).alias("state"),
+        F.lit("USA").alias("country"), _zip(seed, "zip", key).alias("zip_code"),
+        _pick(seed, "region", REGIONS, key).alias("region"),
+        acquired.alias("acquisition_date"),
+        _pick(seed, "channel", ACQUISITION_CHANNELS, key).alias("acquisition_channel"),
+        _name(seed + 1, key).alias("account_manager"),
+        _money(seed, "credit", 1000, 100000, key).alias("credit_limit"),
+        _money(seed, "ltv", 100, 50000, key).alias("lifetime_value"),
+        _uniform(seed, "orders", 1, 500, key).alias("total_orders"),
+        F.date_add(acquired, F.pmod(_draw(seed, "last", key),
+                                    F.datediff(F.lit(extract), acquired) + F.lit(1)).cast("int"))
+        .alias("last_order_date"))
+    days = F.datediff(F.lit(extract), F.col("last_order_date"))
+    return rows.select(
+        *[c for c in rows.columns if c not in ("credit_limit", "lifetime_value", "total_orders", "last_order_date")],
+        (days <= ACTIVE_WITHIN_DAYS).alias("is_active"), "credit_limit", "lifetime_value",
+        F.bround(F.col("lifetime_value") / F.col("total_orders"), 2).alias("average_order_value"),
+        "total_orders", "last_order_date", days.alias("days_since_last_order")
+    ).select(*DIM_CUSTOMER.fieldNames())
+
+
+def generate_shop_customers(spark: SparkSession, customers: int, seed: int) -> DataFrame:
+    """Shop customers 1..``customers`` with contact details, country, segment and registration day.
+
+    About half of them have a second address line; the others carry an empty
+    string there, not NULL.
+    """
+    key = F.col("id")
+    return spark.range(1, customers + 1).select(
+        key.alias("customer_id"), _pick(seed, "first", FIRST_NAMES, key).alias("first_name"),
+        _pick(seed, "last", LAST_NAMES, key).alias("last_name"),
+        F.format_string("shopper%d@example.com", key).alias("email"),
+        F.format_string("%03d-%03d-%04d", _uniform(seed, "area", 200, 999, key),
+                        _uniform(seed, "exchange", 200, 999, key), _uniform(seed, "line", 0, 9999, key))
+        .alias("phone"),
+        _street_address(seed, "home", key).alias("address_line_1"),
+        F.when(F.pmod(_draw(seed, "second", key), F.lit(2)) == 0,
+               F.format_string("Apt. %d", _uniform(seed, "apt", 1, 999, key))).otherwise(F.lit(""))
+        .alias("address_line_2"),
+        _pick(seed, "city", CITIES, key).alias("city"), _pick(seed, "state", STATES, key).alias("state"),
+        _zip(seed, "zip", key).alias("zip_code"), _pick(seed, "country", SHOP_COUNTRIES, key).alias("country"),
+        _pick(seed, "segment", SHOP_SEGMENTS, key).alias("segment"),
+        F.date_add(F.lit(dt.date(2020, 1, 1)), _uniform(seed, "registered", 0, 2191, key).cast("int"))
+        .alias("registration_date"))
+
+
+def generate_shop_orders(spark: SparkSession, orders: int, customers: int, seed: int, year: int = 2025) -> DataFrame:
+    """Shop orders 1..``orders``, each for a customer among 1..``customers`` (all of which exist)."""
+    key = F.col("id")
+
+    def address(tag: str) -> Column:
+        return F.format_string("%s, %s, %s %s", _street_address(seed, tag, key), _pick(seed, tag + "city", CITIES, key),
+                               _pick(seed, tag + "state", STATES, key), _zip(seed, tag + "zip", key))
+
+    first_day = dt.date(year, 1, 1)
+    days_in_year = (dt.date(year + 1, 1, 1) - first_day).days
+    return spark.range(1, orders + 1).select(
+        key.alias("order_id"), _uniform(seed, "customer", 1, customers, key).alias("customer_id"),
+        F.date_add(F.lit(first_day), _uniform(seed, "day", 0, days_in_year - 1, key).cast("int")).alias("order_date"),
+        _money(seed, "amount", 10, 1000, key).alias("amount"),
+        _pick(seed, "status", SHOP_STATUSES, key).alias("status"),
+        _pick(seed, "payment", PAYMENT_METHODS, key).alias("payment_method"),
+        address("ship").alias("shipping_address"), address("bill").alias("billing_address"),
+        F.format_string("Item %d x%d", _uniform(seed, "item", 1, 100, key), _uniform(seed, "qty", 1, 5, key))
+        .alias("item_details"))
+
+
+def _id_range_for(customers: int) -> tuple[int, int]:
+    """Ids from 1000 upward, with room for about nine ids per five customers (at least 9,000)."""
+    low, high = DEFAULT_CUSTOMER_RANGE
+    span = max(high - low + 1, -(-customers * 9 // 5))
+    return low, low + span - 1
+
+
+def generate_customer_dimension_like(spark: SparkSession, source_dir: str, seed: int = 20251231,
+                                     as_of: str = "2025-12-31", output_dir: str | None = None) -> DataFrame:
+    """Generate a customer dimension as large as the folder's dim_customer, write it as ZSTD Parquet, read it back."""
+    out = output_dir or new_work_dir(spark, "generated_dim_customer")
+    size = read_parquet_or_empty(spark, table_path(source_dir, "dim_customer"), DIM_CUSTOMER).count()
+    write_parquet(generate_customer_dimension(spark, size, seed, as_of, _id_range_for(size)), out)
+    return spark.read.schema(DIM_CUSTOMER).parquet(out)
+
+
+def generate_shop_tables_like(spark: SparkSession, source_dir: str, seed: int = 2025,
+                              output_dir: str | None = None) -> DataFrame:
+    """Generate shop customers and orders as large as the folder's shop tables; write both, return the orders.
+
+    Every generated order names a generated customer.
+    """
+    out = output_dir or new_work_dir(spark, "generated_shop")
+    customers = spark.read.parquet(table_path(source_dir, "shop_customers")).count()
+    orders = spark.read.parquet(table_path(source_dir, "shop_orders")).count()
+    write_parquet(generate_shop_customers(spark, customers, seed), f"{out}/customers")
+    write_parquet(generate_shop_orders(spark, orders, max(customers, 1), seed), f"{out}/orders")
+    return spark.read.parquet(f"{out}/orders")

@@ -49,3 +49,50 @@ def test_missing_dimension_counts_as_empty(spark, sf_dir, scratch):
                                           dim_path=f"{scratch}/missing", output_dir=f"{scratch}/out")
     assert lines.where(~F.col("customer_segment").isin(generate.SEGMENTS)).count() == 0
     assert lines.where((F.col("customer_id") < 1000) | (F.col("customer_id") > 9999)).count() == 0
+
+
+def test_customer_dimension_invariants(spark):
+    dim = generate.generate_customer_dimension(spark, 3000, seed=11, as_of="2025-12-31",
+                                               id_range=(1000, 5999)).cache()
+    assert [(f.name, f.dataType) for f in dim.schema] == [(f.name, f.dataType) for f in DIM_CUSTOMER]
+    stats = dim.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("ids"),
+                    F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).first()
+    assert (stats.n, stats.ids) == (3000, 3000) and stats.lo >= 1000 and stats.hi <= 5999
+    bad = dim.where(
+        (F.col("acquisition_date") < F.lit("2022-12-31").cast("date"))
+        | (F.col("acquisition_date") > F.lit("2025-12-30").cast("date"))
+        | (F.col("last_order_date") < F.col("acquisition_date"))
+        | (F.col("last_order_date") > F.lit("2025-12-31").cast("date"))
+        | (F.col("days_since_last_order") != F.datediff(F.lit("2025-12-31").cast("date"), "last_order_date"))
+        | (F.col("is_active") != (F.col("days_since_last_order") <= 180))
+        | (F.col("average_order_value") != F.bround(F.col("lifetime_value") / F.col("total_orders"), 2))
+        | ~F.col("total_orders").between(1, 500) | ~F.col("credit_limit").between(1000, 100000)
+        | ~F.col("lifetime_value").between(100, 50000) | ~F.col("zip_code").rlike("^[0-9]{5}$")
+        | ~F.col("segment").isin(generate.SEGMENTS) | ~F.col("region").isin(generate.REGIONS))
+    assert bad.count() == 0
+    again = generate.generate_customer_dimension(spark, 3000, seed=11, as_of="2025-12-31", id_range=(1000, 5999))
+    assert again.exceptAll(dim).count() == 0
+
+
+def test_customer_dimension_needs_room_for_its_ids(spark):
+    import pytest
+    with pytest.raises(ValueError):
+        generate.generate_customer_dimension(spark, 11, seed=1, as_of="2025-12-31", id_range=(1, 10))
+
+
+def test_shop_orders_name_existing_customers(spark):
+    customers = generate.generate_shop_customers(spark, 500, seed=3).cache()
+    orders = generate.generate_shop_orders(spark, 5000, 500, seed=3).cache()
+    assert customers.select("customer_id").distinct().count() == 500
+    assert orders.join(customers, "customer_id", "left_anti").count() == 0
+    assert orders.select("order_id").distinct().count() == 5000
+    bad = orders.where(~F.col("amount").between(10, 1000) | (F.round("amount", 2) != F.col("amount"))
+                       | ~F.col("status").isin(generate.SHOP_STATUSES)
+                       | ~F.col("payment_method").isin(generate.PAYMENT_METHODS)
+                       | (F.year("order_date") != 2025)
+                       | ~F.col("item_details").rlike(r"^Item ([1-9][0-9]?|100) x[1-5]$")
+                       | ~F.col("shipping_address").rlike(r"^[0-9]+ [A-Za-z]+ Street, [A-Za-z ]+, [A-Za-z]+ [0-9]{5}$"))
+    assert bad.count() == 0
+    second_line = customers.agg(F.avg((F.col("address_line_2") == "").cast("double"))).first()[0]
+    assert 0.3 < second_line < 0.7 and customers.where(F.col("address_line_2").isNull()).count() == 0
+    assert set(r[0] for r in customers.select("country").distinct().collect()) <= set(generate.SHOP_COUNTRIES)
