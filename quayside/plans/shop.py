@@ -127,6 +127,35 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
     return orders.distinct()
 
 
+# Delivered value per customer, then per (country, segment), then the top k per
+# country, in Spark SQL over two DataFrames passed in as named relations.
+TOP_SEGMENTS_SPARK_SQL = """
+WITH per_customer AS (
+  SELECT customer_id, SUM(CAST(ROUND(amount * 100) AS BIGINT)) AS gmv_cents, COUNT(order_id) AS orders
+  FROM {orders} WHERE status = 'delivered' AND customer_id IS NOT NULL
+  GROUP BY ALL),
+metrics AS (
+  SELECT c.country, c.segment, COALESCE(SUM(p.gmv_cents) / 100D, 0D) AS gmv, SUM(p.orders) AS orders
+  FROM per_customer p JOIN {customers} c USING (customer_id)
+  GROUP BY ALL)
+SELECT country, segment, gmv, orders, rank_in_country
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY country ORDER BY gmv DESC, segment ASC NULLS LAST)
+                AS rank_in_country FROM metrics)
+WHERE rank_in_country <= {k}
+"""
+
+
+def top_segments_in_sql(orders: DataFrame, customers: DataFrame, k: int = 3) -> DataFrame:
+    """``top_segments(gmv_by_segment(...))`` written in Spark SQL.
+
+    The DataFrames are bound as relations of one query, so Catalyst plans the
+    filter, both aggregates, the join and the ranking together, as for the
+    DataFrame form (including the per-customer pre-aggregation that keeps
+    busy customers from skewing the join); nothing is collected in between.
+    """
+    return orders.sparkSession.sql(TOP_SEGMENTS_SPARK_SQL, orders=orders, customers=customers, k=k)
+
+
 # ---------------------------------------------------------------- runners
 
 def shop_gmv_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:

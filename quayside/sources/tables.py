@@ -33,3 +33,15 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
         if is_missing_path(error):
             return spark.createDataFrame([], schema)
         raise
+
+
+def register_views(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
+    """Register each named table of ``folder`` as a temporary view for Spark SQL.
+
+    A view is only a name for the lazy scan, so SQL over it gets the same
+    column pruning and filter pushdown into Parquet as the DataFrame API.
+    """
+    frames = {name: read_table(spark, folder, name) for name in names}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return frames

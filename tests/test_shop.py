@@ -59,3 +59,23 @@ def test_distributed_rank_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("id"))
     want = df.withColumn("rank", F.row_number().over(w))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sql_form_of_top_segments_equals_dataframe_form(spark, sf_dir):
+    from quayside.plans import shop
+    orders = spark.read.parquet(f"{sf_dir}/shop_orders.parquet")
+    customers = spark.read.parquet(f"{sf_dir}/shop_customers.parquet")
+    in_sql = shop.top_segments_in_sql(orders, customers)
+    frames = shop.top_segments(shop.gmv_by_segment(orders, customers))
+    assert in_sql.schema.simpleString() == frames.schema.simpleString()
+    assert in_sql.exceptAll(frames).count() == 0 and frames.exceptAll(in_sql).count() == 0
+    assert "WindowGroupLimit" in in_sql._jdf.queryExecution().executedPlan().toString()
+
+
+def test_views_over_table_files_push_filters_into_the_scan(spark, sf_dir):
+    from quayside.sources.tables import register_views
+    register_views(spark, sf_dir, ["shop_orders"])
+    df = spark.sql("SELECT status, COUNT(*) AS n FROM shop_orders WHERE status = 'delivered' GROUP BY ALL")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,delivered)]" in plan
+    assert df.collect()[0].n == spark.read.parquet(f"{sf_dir}/shop_orders.parquet").where("status = 'delivered'").count()
