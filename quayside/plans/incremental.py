@@ -161,8 +161,28 @@ def incremental_restart(spark: SparkSession, source_dir: str, initial_marker: st
     return read_delta(spark, f"{work}/delta")
 
 
-def incremental_catch_up(spark: SparkSession, source_dir: str, start_marker: str = REPLAY_START_MARKER) -> DataFrame:
-    return catch_up(_lines(spark, source_dir), start_marker)
+CATCH_UP_SCHEMA = T.StructType([T.StructField("ds", T.DateType()), T.StructField("order_status", T.StringType()),
+                                T.StructField("orders", T.LongType()), T.StructField("gross", T.DoubleType()),
+                                T.StructField("run_day", T.DateType())])
+
+
+def incremental_catch_up(spark: SparkSession, source_dir: str, start_marker: str = REPLAY_START_MARKER,
+                         work_dir: str | None = None) -> DataFrame:
+    """Replay one run per arrival day in a single pass; keep each run's delta under ``run_day=<day>``.
+
+    The marker each run starts from is the one the previous runs left (see
+    ``arrival_markers``); the marker after the last run is saved in the
+    work folder's state, as a final run would have saved it.
+    """
+    work = work_dir or new_work_dir(spark, "incremental_catch_up")
+    write_parquet(catch_up(_lines(spark, source_dir), start_marker).hint("rebalance", "run_day"),
+                  f"{work}/deltas", partition_by=["run_day"])
+    deltas = spark.read.schema(CATCH_UP_SCHEMA).parquet(f"{work}/deltas")
+    store = MarkerStore(spark, f"{work}/state", default=as_date(start_marker))
+    last_published = deltas.agg(F.max("ds")).first()[0]
+    if last_published is not None and last_published > store.read():
+        store.save(last_published)
+    return deltas.select("run_day", "ds", "order_status", "orders", "gross")
 
 
 def incremental_missed_late_rows(spark: SparkSession, source_dir: str,

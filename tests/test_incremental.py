@@ -79,3 +79,13 @@ def test_catch_up_equals_replayed_runs(spark, scratch):
     assert sorted(got, key=key) == sorted(replayed, key=key)
     missed = sum(r.lines for r in inc.missed_late_rows(lines).collect())
     assert missed + sum(t[3] for t in got) == len(rows)
+
+
+def test_catch_up_keeps_each_run_delta_under_its_run_day(spark, sf_dir, scratch):
+    import os
+    result = inc.incremental_catch_up(spark, sf_dir, work_dir=scratch).cache()
+    run_days = sorted(r[0] for r in result.select("run_day").distinct().collect())
+    folders = sorted(d for d in os.listdir(f"{scratch}/deltas") if d.startswith("run_day="))
+    assert folders == [f"run_day={d.isoformat()}" for d in run_days]
+    newest = spark.read.parquet(f"{sf_dir}/order_lines.parquet").agg(F.max("ds")).first()[0]
+    assert MarkerStore(spark, f"{scratch}/state").read() == newest
