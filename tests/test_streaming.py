@@ -170,3 +170,22 @@ def test_event_time_round_trips_the_wall_clock(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
     assert back == [T(2025, 3, 9, 2, 30), T(2025, 11, 2, 1, 30)]
+
+
+def test_late_cutoff_day_is_final_once_its_cutoff_has_passed(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    table = streams.late_cutoff_table(os.path.join(scratch, "table"))
+    waves = [  # made-up lines for June 1 (cutoff: midnight starting June 4) and a later day
+        [line(1, "A", 7, "shipped", 10.0, 10.0, D(2025, 6, 1), T(2025, 6, 1, 9, 0))],
+        [line(2, "A", 7, "shipped", 20.0, 20.0, D(2025, 6, 1), T(2025, 6, 3, 23, 0)),
+         line(3, "B", 8, "shipped", 5.0, 5.0, D(2025, 6, 4), T(2025, 6, 4, 1, 0))],
+        [line(4, "C", 8, "shipped", 7.0, 7.0, D(2025, 6, 1), T(2025, 6, 4, 0, 0))],
+        [line(5, "D", 9, "pending", 9.0, 9.0, D(2025, 6, 1), T(2025, 6, 20, 0, 0))],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, ORDER_LINES).write.mode("append").parquet(landing)
+        streams.await_caught_up(streams.start_update_query(
+            streams.late_cutoff_counts(order_line_stream(spark, landing)), table, os.path.join(scratch, "ckpt")))
+    june_first = [tuple(r) for r in table.log(spark).where(F.col("ds") == D(2025, 6, 1))
+                  .orderBy("batch_id").select("batch_id", "lines", "revenue", "dropped").collect()]
+    assert [r[1:] for r in june_first] == [(1, 10.0, 0), (2, 30.0, 0), (2, 30.0, 1), (2, 30.0, 2)]
