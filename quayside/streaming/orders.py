@@ -115,9 +115,15 @@ def distinct_lines(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
 # ------------------------------------------------------------------ queries
 
 def start_update_query(aggregate: DataFrame, table: UpdateLog, checkpoint_dir: str,
-                       trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Run an aggregation in update mode, recording each batch's changed groups in ``table``."""
-    writer = (aggregate.writeStream.outputMode("update").foreachBatch(table.write_batch)
+                       trigger: dict | None = None, name: str | None = None,
+                       compact_every: int | None = None) -> StreamingQuery:
+    """Run an aggregation in update mode, recording each batch's changed groups in ``table``.
+
+    With ``compact_every`` the table is compacted after every that many
+    batches, which keeps the cost of reading it bounded on a long-running
+    query.
+    """
+    writer = (aggregate.writeStream.outputMode("update").foreachBatch(table.batch_writer(compact_every))
               .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or CATCH_UP)))
     if name:
         writer = writer.queryName(name)

@@ -7,6 +7,11 @@ the row of the highest batch.  Writing a batch replaces only its own
 ``batch_id`` folders, so a batch replayed after a crash overwrites what its
 first attempt wrote instead of adding to it, and every write touches only the
 groups that changed rather than the whole table.
+
+``compact`` folds the log into a snapshot under ``_snapshot/through_batch=<m>``
+(a hidden folder the log reader skips).  Readers then combine the newest
+snapshot with the batches after it only; older batch folders are pruned by
+their partition value and never read.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from quayside.sinks.files import write_parquet
 from quayside.sources.tables import read_parquet_or_empty
 
 BATCH = "batch_id"
+THROUGH = "through_batch"
 
 
 class UpdateLog:
@@ -41,6 +47,14 @@ class UpdateLog:
         rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
         write_parquet(rows, self.path, partition_by=[*self.partition_by, BATCH], dynamic_overwrite=True)
 
+    def batch_writer(self, compact_every: int | None = None):
+        """A ``foreachBatch`` handler that also compacts after every ``compact_every``-th batch."""
+        def write(updates: DataFrame, batch_id: int) -> None:
+            self.write_batch(updates, batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                self.compact(updates.sparkSession)
+        return write
+
     def _log_schema(self) -> T.StructType:
         values = [f for f in self.schema.fields if f.name not in self.partition_by]
         parts = [self.schema[c] for c in self.partition_by]
@@ -50,14 +64,59 @@ class UpdateLog:
         """Every recorded update with its ``batch_id``."""
         return read_parquet_or_empty(spark, self.path, self._log_schema())
 
+    def _snapshot_path(self) -> str:
+        return f"{self.path}/_snapshot"
+
+    def _snapshot_schema(self) -> T.StructType:
+        values = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [self.schema[c] for c in self.partition_by]
+        return T.StructType([*values, T.StructField(THROUGH, T.LongType()), *parts])
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """The last batch folded into a snapshot, or None without one."""
+        snapshots = read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
+        return snapshots.agg(F.max(THROUGH)).first()[0]
+
+    def _resolve(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        base = self.latest_snapshot(spark)
+        updates = self.log(spark)
+        if base is not None:
+            updates = updates.where(F.col(BATCH) > F.lit(base))
+        if through is not None:
+            updates = updates.where(F.col(BATCH) <= F.lit(through))
+        rows = updates.select(*self.schema.fieldNames(), BATCH)
+        if base is not None:
+            snapshot = (read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
+                        .where(F.col(THROUGH) == F.lit(base))
+                        .select(*self.schema.fieldNames(), F.col(THROUGH).alias(BATCH)))
+            rows = snapshot.unionByName(rows)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
+        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_latest.{c}").alias(c) for c in values]
+                             ).select(*self.schema.fieldNames())
+
     def current(self, spark: SparkSession) -> DataFrame:
         """The table as of the last written batch: one row per key.
 
         A single hash aggregate on the keys; ``max_by`` combines partially
         on the map side, so each key sends one row per task to the shuffle.
         """
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = (self.log(spark).groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")))
-        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_latest.{c}").alias(c) for c in values]
-                             ).select(*self.schema.fieldNames())
+        return self._resolve(spark)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every batch but the newest into a new snapshot; return the last batch folded.
+
+        The newest batch is left out because its writer may still be moving
+        its folders into place; every earlier batch is complete, since
+        micro-batches are written one after another.  Returns None when there
+        is nothing new to fold.  Old batch folders stay where they are.
+        """
+        newest = self.log(spark).agg(F.max(BATCH)).first()[0]
+        base = self.latest_snapshot(spark)
+        if newest is None or newest - 1 <= (base if base is not None else -1):
+            return None
+        through = newest - 1
+        folded = self._resolve(spark, through).withColumn(THROUGH, F.lit(through).cast("long"))
+        write_parquet(folded, self._snapshot_path(), partition_by=[THROUGH, *self.partition_by],
+                      dynamic_overwrite=True)
+        return through

@@ -56,9 +56,10 @@ def rows(df, order):
     return sorted(df.collect(), key=lambda r: tuple((v is None, str(v)) for v in (r[c] for c in order)))
 
 
-def run_update(spark, folder, build, table):
+def run_update(spark, folder, build, table, compact_every=None):
     def start_and_wait(stream):
-        query = streams.start_update_query(build(stream), table, os.path.join(folder, "checkpoint"))
+        query = streams.start_update_query(build(stream), table, os.path.join(folder, "checkpoint"),
+                                           compact_every=compact_every)
         streams.await_caught_up(query)
     replay(spark, folder, start_and_wait)
     return table.current(spark)
@@ -103,7 +104,8 @@ def test_update_log_replayed_batch_replaces_its_first_attempt(spark, scratch):
 
 def test_customer_features_equal_batch_and_are_laid_out_by_day(spark, scratch):
     table = streams.customer_day_table(os.path.join(scratch, "table"))
-    result = run_update(spark, scratch, streams.customer_day_features, table)
+    result = run_update(spark, scratch, streams.customer_day_features, table, compact_every=1)
+    assert table.latest_snapshot(spark) == 1
     expected = customer_daily(all_lines(spark)).select(*result.columns)
     assert rows(result, ["customer_id", "ds"]) == rows(expected, ["customer_id", "ds"])
     assert sorted(d for d in os.listdir(table.path) if d.startswith("ds=")) == [
@@ -189,3 +191,28 @@ def test_late_cutoff_day_is_final_once_its_cutoff_has_passed(spark, scratch):
     june_first = [tuple(r) for r in table.log(spark).where(F.col("ds") == D(2025, 6, 1))
                   .orderBy("batch_id").select("batch_id", "lines", "revenue", "dropped").collect()]
     assert [r[1:] for r in june_first] == [(1, 10.0, 0), (2, 30.0, 0), (2, 30.0, 1), (2, 30.0, 2)]
+
+
+def test_compaction_keeps_the_current_table_and_skips_folded_batches(spark, scratch):
+    table = streams.customer_day_table(os.path.join(scratch, "table"))
+    assert table.compact(spark) is None
+    batches = [  # made-up customer-day updates; None is the NULL customer's own group
+        [(7, D(2025, 6, 1), 1, 10.0, 10.0), (None, D(2025, 6, 1), 1, None, None)],
+        [(7, D(2025, 6, 1), 2, 30.0, 15.0), (8, D(2025, 6, 2), 1, 5.5, 5.5)],
+        [(None, D(2025, 6, 1), 2, 4.0, 4.0)],
+        [(8, D(2025, 6, 2), 2, 11.0, 5.5), (9, D(2025, 6, 3), 1, 1.25, 1.25)],
+    ]
+    for batch_id, updates in enumerate(batches):
+        table.write_batch(spark.createDataFrame(updates, streams.CUSTOMER_DAY), batch_id)
+    before = rows(table.current(spark), ["customer_id", "ds"])
+    log_rows = table.log(spark).count()
+    assert table.compact(spark) == 2
+    assert table.compact(spark) is None
+    assert table.log(spark).count() == log_rows
+    assert rows(table.current(spark), ["customer_id", "ds"]) == before
+    table.write_batch(spark.createDataFrame([(7, D(2025, 6, 1), 3, 31.0, 31.0 / 3)], streams.CUSTOMER_DAY), 4)
+    assert table.compact(spark) == 3
+    after = {(r.customer_id, r.ds): r.orders for r in table.current(spark).collect()}
+    assert after == {(7, D(2025, 6, 1)): 3, (None, D(2025, 6, 1)): 2, (8, D(2025, 6, 2)): 2, (9, D(2025, 6, 3)): 1}
+    plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id#" in plan and "> 3)" in plan
