@@ -129,13 +129,16 @@ def generate_order_lines(spark: SparkSession, source_dir: str, start: str = "202
                          dim_path: str | None = None) -> DataFrame:
     """Generate the lines, write one Parquet folder per day (ZSTD) and read them back.
 
+    The ``rebalance`` hint lets adaptive execution split a large day over
+    several files instead of writing each day from a single task.
+
     The dimension is read from ``dim_path`` (default: the folder's dim_customer);
     a missing dimension counts as empty.
     """
     out = output_dir or new_work_dir(spark, "generated_order_lines")
     dim = read_parquet_or_empty(spark, dim_path or table_path(source_dir, "dim_customer"), DIM_CUSTOMER)
     lines = generate_lines(spark, dim, start, end, seed)
-    write_parquet(lines.repartition("ds"), out, partition_by=["ds"])
+    write_parquet(lines.hint("rebalance", "ds"), out, partition_by=["ds"])
     schema = ("order_id long, customer_id long, customer_name string, customer_segment string, order_status string, "
               "item_id string, item_name string, item_price double, total double, ds date")
     return spark.read.schema(schema).parquet(out).select(*OUTPUT_COLUMNS)
