@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import (CLEAN_ORDER_STATUSES, cents, clean_order_status, is_one_of,
-                                        month_label, sum_cents, sum_money)
+                                        month_label, sum_money)
 from quayside.operators.calendar import as_date, date_spine
 from quayside.operators.lines import clean_orders
 from quayside.operators.quality import enforce, rule_counts

@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.functions.columns import snake_case, snake_case_mapping
 from quayside.operators.quality import QualityGateError

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from quayside.operators.graph import connected_components
 from quayside.plans import identity
 from tests.compare import assert_same_rows

@@ -3,7 +3,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quayside.plans import warehouse
 from tests.compare import assert_same_rows
