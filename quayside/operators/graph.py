@@ -9,7 +9,9 @@ key groups, and then jumps pointers (a node adopts its label's label), which
 halves path lengths and bounds the number of rounds by the logarithm of the
 longest chain.  Joins on keys or labels that gather many rows are salted.
 Each round is checkpointed so lineage stays short and a lost executor only
-repeats the current round.
+repeats the current round.  The links and every round's labels are stored
+hash-partitioned by node, and a checkpoint keeps that partitioning, so the
+joins on node that start and end each round need no shuffle.
 """
 
 from __future__ import annotations
@@ -28,9 +30,14 @@ def connected_components(memberships: DataFrame, max_rounds: int = 64) -> DataFr
     """
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
-    links = memberships.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_node(df: DataFrame) -> DataFrame:
+        return df.repartition(parts, "node").checkpoint()
+
+    links = by_node(memberships.select("node", "key").where(F.col("key").isNotNull()).distinct())
     hot_links = hot_keys(links, "key").checkpoint()
-    labels = links.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
+    labels = by_node(links.select("node").distinct().select("node", F.col("node").alias("label")))
 
     for _ in range(max_rounds):
         key_min = (links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label")))
@@ -41,7 +48,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 64) -> DataFr
         relabelled = relabelled.checkpoint()
         parents = relabelled.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = salted_join(relabelled, parents, "label", "left", hot=hot_keys(relabelled, "label"))
-        jumped = jumped.select("node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
+        jumped = by_node(jumped.select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
         changed = (jumped.join(labels.withColumnRenamed("label", "before"), "node")
                    .where(F.col("label") != F.col("before")).limit(1).count())
         labels = jumped
