@@ -36,12 +36,20 @@ STREAMING_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quayside") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
+                  app_name: str = "quayside") -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Pass ``master=None`` and ``shuffle_partitions=None`` under ``spark-submit``,
+    so the cluster's own master and partition count stay in force.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
