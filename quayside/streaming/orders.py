@@ -17,7 +17,7 @@ per day (and status), ``arrival_hourly`` one row per open hour, and
 ``customer_day_features`` keeps one row per customer and day for as long as
 late lines may update it; at scale run it with the RocksDB state store
 (``session.STREAMING_CONF``), which keeps state on local disk instead of the
-executor heap.
+executor heap, or give it a ``day_lateness`` after which a day is closed.
 """
 
 from __future__ import annotations
@@ -50,19 +50,46 @@ _EVENT_TIME = "_event_time"
 
 # ------------------------------------------------------------ transformations
 
-def daily_status_counts(lines: DataFrame) -> DataFrame:
+_DAY = "_day"
+
+
+def _by_day(lines: DataFrame, day_lateness: str | None) -> tuple[DataFrame, list[str]]:
+    """Lines and the extra grouping key that bounds per-day state, if any.
+
+    With ``day_lateness`` the start of ``ds`` becomes an event time with a
+    watermark that trails the newest ds seen by that much: days behind it
+    leave the state, and lines for them are ignored.  Without it every day
+    stays open for good.
+    """
+    if day_lateness is None:
+        return lines, []
+    timed = (lines.withColumn(_DAY, event_time(F.col("ds").cast("timestamp_ntz")))
+             .withWatermark(_DAY, day_lateness))
+    return timed, [_DAY]
+
+
+def daily_status_counts(lines: DataFrame, day_lateness: str | None = None) -> DataFrame:
     """Per (ds, raw order_status): lines and summed running totals, late lines in their own day.
 
-    No watermark: a line updates its day however late it arrives.  The state
-    holds one row per day and status.
+    By default a line updates its day however late it arrives, and the state
+    holds one row per day and status ever seen; ``day_lateness`` bounds it
+    (see ``_by_day``).
     """
-    return (lines.groupBy("ds", "order_status")
-            .agg(F.count(F.lit(1)).alias("orders"), sum_money("total").alias("gross")))
+    timed, extra = _by_day(lines, day_lateness)
+    return (timed.groupBy("ds", "order_status", *extra)
+            .agg(F.count(F.lit(1)).alias("orders"), sum_money("total").alias("gross"))
+            .select("ds", "order_status", "orders", "gross"))
 
 
-def customer_day_features(lines: DataFrame) -> DataFrame:
-    """Per (customer_id, ds), NULL customer its own group: lines, summed and mean running total."""
-    return (lines.groupBy("customer_id", "ds")
+def customer_day_features(lines: DataFrame, day_lateness: str | None = None) -> DataFrame:
+    """Per (customer_id, ds), NULL customer its own group: lines, summed and mean running total.
+
+    By default every customer-day stays in the state, so that any late line
+    updates it; ``day_lateness`` trades that for state bounded to the recent
+    days (see ``_by_day``).
+    """
+    timed, extra = _by_day(lines, day_lateness)
+    return (timed.groupBy("customer_id", "ds", *extra)
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents("total")).alias("_gross_cents"),
                  F.count("total").alias("_totals"))
             .select("customer_id", "ds", "orders", (F.col("_gross_cents") / F.lit(100.0)).alias("gross"),

@@ -216,3 +216,21 @@ def test_compaction_keeps_the_current_table_and_skips_folded_batches(spark, scra
     assert after == {(7, D(2025, 6, 1)): 3, (None, D(2025, 6, 1)): 2, (8, D(2025, 6, 2)): 2, (9, D(2025, 6, 3)): 1}
     plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
     assert "(batch_id#" in plan and "> 3)" in plan
+
+
+def test_day_lateness_closes_old_days(spark, scratch):
+    table = streams.customer_day_table(os.path.join(scratch, "table"))
+    landing = os.path.join(scratch, "landing")
+    waves = [  # made-up lines: June 1, then June 5, then a straggler for June 1 after its day has closed
+        [line(1, "A", 7, "shipped", 10.0, 10.0, D(2025, 6, 1), T(2025, 6, 1, 9, 0))],
+        [line(2, "A", 7, "shipped", 20.0, 20.0, D(2025, 6, 5), T(2025, 6, 5, 9, 0))],
+        [line(3, "B", 7, "shipped", 5.0, 5.0, D(2025, 6, 1), T(2025, 6, 6, 9, 0)),
+         line(4, "B", 7, "shipped", 5.0, 5.0, D(2025, 6, 4), T(2025, 6, 6, 9, 0))],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, ORDER_LINES).write.mode("append").parquet(landing)
+        streams.await_caught_up(streams.start_update_query(
+            streams.customer_day_features(order_line_stream(spark, landing), day_lateness="2 days"),
+            table, os.path.join(scratch, "ckpt")))
+    got = {r.ds: (r.orders, r.gross) for r in table.current(spark).collect()}
+    assert got == {D(2025, 6, 1): (1, 10.0), D(2025, 6, 4): (1, 5.0), D(2025, 6, 5): (1, 20.0)}
