@@ -21,7 +21,7 @@ from quayside.operators.calendar import as_date, date_spine
 from quayside.operators.lines import clean_orders
 from quayside.operators.quality import enforce, rule_counts
 from quayside.session import new_work_dir
-from quayside.sinks.catalog import load_typed_table
+from quayside.sinks.catalog import ensure_layer, load_typed_table
 from quayside.sinks.files import write_parquet
 from quayside.sources.schemas import DIM_CUSTOMER, ORDER_LINES
 from quayside.sources.tables import read_table
@@ -253,7 +253,8 @@ def load_order_lines_table(spark: SparkSession, source_dir: str, table: str = "l
                            root: str | None = None) -> DataFrame:
     """Drop, recreate and bulk-load the typed order-lines table; read it back."""
     root = root or new_work_dir(spark, "lake_tables")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.split('.')[0]}")
+    layer = table.split(".")[0]
+    ensure_layer(spark, layer, f"{root}/{layer}")
     location = load_typed_table(_lines(spark, source_dir), table, ORDER_LINES, root)
     return spark.read.schema(ORDER_LINES).parquet(location)
 
@@ -262,7 +263,8 @@ def load_customer_dimension(spark: SparkSession, source_dir: str, table: str = "
                             root: str | None = None) -> DataFrame:
     """Load the dimension into a typed table, enforcing its primary key; read it back."""
     root = root or new_work_dir(spark, "lake_tables")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.split('.')[0]}")
+    layer = table.split(".")[0]
+    ensure_layer(spark, layer, f"{root}/{layer}")
     location = load_typed_table(read_table(spark, source_dir, "dim_customer"), table, DIM_CUSTOMER, root,
                                 primary_key="customer_id")
     return spark.read.schema(DIM_CUSTOMER).parquet(location)
