@@ -57,9 +57,15 @@ def load_raw_layer(sales: DataFrame, products: DataFrame, root: str) -> DataFram
     return spark.createDataFrame([(orders_loaded, products_loaded)], "orders_loaded long, products_loaded long")
 
 
-def load_raw_layer_from_files(spark: SparkSession, sales_csv: str, products_json: str, root: str) -> DataFrame:
-    """Read the sales CSV (header, declared types) and the product JSON array, then load them."""
-    sales = read_csv(spark, sales_csv, RETAIL_ORDERS)
+def load_raw_layer_from_files(spark: SparkSession, sales_csv: str, products_json: str, root: str,
+                              sales_multiline: bool = False) -> DataFrame:
+    """Read the sales CSV (header, declared types) and the product JSON array, then load them.
+
+    Sales rows hold ids, codes and dates, so the CSV is read line by line and
+    a large export splits across tasks; a quoted line break in it fails the
+    load (FAILFAST) unless ``sales_multiline`` is set.
+    """
+    sales = read_csv(spark, sales_csv, RETAIL_ORDERS, multiline=sales_multiline)
     products = read_json(spark, products_json, PRODUCT_INVENTORY, json_array=True)
     return load_raw_layer(sales, products, root)
 
