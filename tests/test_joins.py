@@ -1,0 +1,64 @@
+"""Skew-aware joins: same rows as a plain join, with a hot key spread over several tasks."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from quayside.operators.joins import bounded_broadcast, hot_keys, salted_join
+
+
+@pytest.fixture()
+def skewed(spark):
+    """Made-up facts: key 1 holds a third of 3,000 rows; some keys are NULL or absent from the dimension."""
+    facts = spark.range(3000).select(
+        F.col("id").alias("row"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 97 == 1, F.lit(None))
+        .otherwise(F.col("id") % 50 + 2).cast("long").alias("k"))
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(1, 45)] + [(None, "null key")], "k long, v string")
+    return facts, dim
+
+
+def multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_returns_the_plain_join_rows(skewed, how):
+    facts, dim = skewed
+    salted = salted_join(facts, dim, "k", how)
+    plain = facts.join(dim, "k", how)
+    assert salted.columns == plain.columns
+    assert multiset(salted) == multiset(plain)
+
+
+def test_hot_key_is_found_and_spread_over_tasks(spark, skewed):
+    facts, dim = skewed
+    hot = {r.k: r._salts for r in hot_keys(facts, "k").collect()}
+    assert 1 in hot and hot[1] >= 2 and None not in hot
+    saved = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = (salted_join(facts, dim, "k", "inner").where(F.col("k") == 1)
+                 .groupBy(F.spark_partition_id().alias("task")).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", saved)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(tasks) >= 2
+    assert max(t["count"] for t in tasks) < 1000
+
+
+def test_bounded_broadcast_checks_the_size(spark):
+    small = spark.range(10).withColumnRenamed("id", "k")
+    large = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with_small = facts.join(bounded_broadcast(small, max_rows=100), "k")
+        with_large = facts.join(bounded_broadcast(large, max_rows=100), "k")
+        assert "BroadcastHashJoin" in with_small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in with_large._jdf.queryExecution().executedPlan().toString()
+        assert with_small.count() == 10 and with_large.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
