@@ -137,36 +137,44 @@ def order_value_quantiles(values: DataFrame, accuracy: int = 10_000) -> DataFram
 # ---------------------------------------------------------------- runners
 
 def order_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's true value from its distinct lines, checked against the final running total."""
     return values_per_order(_lines(spark, source_dir)).select(
         "order_id", "customer_id", "ds", "lines", "item_sum", "final_total", "consistent")
 
 
 def customer_daily_true_gross(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and day: orders, distinct lines and true order value from item prices."""
     return daily_true_gross(values_per_order(_lines(spark, source_dir)))
 
 
 def item_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and item: orders holding the item and revenue from its prices."""
     return item_sales(_lines(spark, source_dir))
 
 
 def item_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders containing each pair of different items together."""
     return pair_counts(_lines(spark, source_dir))
 
 
 def top_customers_per_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten known customers with the highest true order value per dimension segment, ranked."""
     values = known_customer_values(_lines(spark, source_dir), read_table(spark, source_dir, "dim_customer"))
     return top_customers(values)
 
 
 def monthly_gross_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active buyers, orders and true order value per customer region and month."""
     return region_monthly(_lines(spark, source_dir), read_table(spark, source_dir, "dim_customer"))
 
 
 def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order day: exact line count and an estimate of distinct customers (within 5%)."""
     return approx_distinct_customers(_lines(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per line segment: order count and approximate median, 90th and 99th percentile order value."""
     return order_value_quantiles(values_per_order(_lines(spark, source_dir)))
 
 

@@ -109,18 +109,22 @@ def segment_lookup(order_lines: DataFrame, dim: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and active customers per dimension segment, sorted by segment."""
     return counts_by_segment(_dim(spark, source_dir))
 
 
 def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, mean lifetime value and active count per dimension segment, sorted by segment."""
     return profile_by_segment(_dim(spark, source_dir))
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, active customers and mean lifetime value per acquisition month and segment."""
     return cohorts(_dim(spark, source_dir))
 
 
 def average_order_value_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension rows whose stored average order value is not lifetime value over orders, to the cent."""
     return stale_average_order_values(_dim(spark, source_dir))
 
 
@@ -135,14 +139,17 @@ def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_recency(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Per ordering customer: last order day, days since it and the active flag."""
     return recency(_lines(spark, source_dir), as_of)
 
 
 def unknown_customer_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids on order lines that the dimension lacks, with lines, orders and date range."""
     return unknown_customers(_lines(spark, source_dir), _dim(spark, source_dir))
 
 
 def segment_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose segment on order lines differs from the dimension's."""
     return segment_mismatches(_lines(spark, source_dir), _dim(spark, source_dir))
 
 

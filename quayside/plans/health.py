@@ -124,6 +124,7 @@ def _panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def header_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw panel headers mapped to snake-case names; fails if two would collide."""
     return header_table(spark, _panel(spark, source_dir).columns)
 
 
@@ -132,10 +133,12 @@ def life_expectancy_clean_from_csv(spark: SparkSession, csv_path: str) -> DataFr
 
 
 def check_life_expectancy_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule-violation counts on the raw panel: life expectancy, year and status."""
     return raw_rule_counts(_panel(spark, source_dir))
 
 
 def life_expectancy_by_country(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validated panel published as mean life expectancy and summed population per country."""
     work = new_work_dir(spark, "life_expectancy_by_country")
     return publish_by_country(clean_panel(_panel(spark, source_dir)), output_dir or f"{work}/out", f"{work}/staging")
 
@@ -154,6 +157,7 @@ def life_expectancy_quarantine(spark: SparkSession, source_dir: str, output_dir:
 
 
 def life_expectancy_status_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries, mean life expectancy and total population per development status and year."""
     return status_year(clean_panel(_panel(spark, source_dir)))
 
 

@@ -32,6 +32,7 @@ def identity_components(dim: DataFrame, shop_customers: DataFrame) -> DataFrame:
 
 
 def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lake and shop customer records linked through shared e-mail or phone, with group and size."""
     return identity_components(read_table(spark, source_dir, "dim_customer"),
                                read_table(spark, source_dir, "shop_customers"))
 

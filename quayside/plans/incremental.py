@@ -132,6 +132,7 @@ def _seeded_store(spark: SparkSession, folder: str, marker: str | None) -> Marke
 
 def incremental_detect(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                        initial_marker: str | None = CHECKED_IN_MARKER) -> DataFrame:
+    """Whether raw lines hold a day newer than the saved progress marker."""
     state = state_dir or f"{new_work_dir(spark, 'incremental')}/state"
     store = _seeded_store(spark, state, initial_marker) if state_dir is None else MarkerStore(spark, state)
     return detect(_lines(spark, source_dir), store.read())
@@ -187,6 +188,7 @@ def incremental_catch_up(spark: SparkSession, source_dir: str, start_marker: str
 
 def incremental_missed_late_rows(spark: SparkSession, source_dir: str,
                                  start_marker: str = REPLAY_START_MARKER) -> DataFrame:
+    """Per day: lines a daily marker-based publish never picks up because they came too late."""
     return missed_late_rows(_lines(spark, source_dir), start_marker)
 
 

@@ -164,6 +164,7 @@ def day_line_counts(order_lines: DataFrame, start: str | dt.date, end: str | dt.
 # ---------------------------------------------------------------- runners
 
 def orders_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned order lines: typed ids, four-value status, missing or negative totals dropped."""
     return clean_orders(_lines(spark, source_dir))
 
 
@@ -177,19 +178,23 @@ def orders_clean_quarantine(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def check_orders_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order checks on raw lines: rows, negative totals and statuses outside the clean four."""
     return check_orders(_lines(spark, source_dir))
 
 
 def orders_monthly_publish(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validated daily status counts and summed totals, one compressed Parquet output per month."""
     work = new_work_dir(spark, "orders_monthly_publish")
     return publish_monthly(_lines(spark, source_dir), output_dir or f"{work}/out", f"{work}/staging")
 
 
 def distinct_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar months present in the cleaned lines, in order: the monthly outputs to publish."""
     return months_present(clean_orders(_lines(spark, source_dir)))
 
 
 def status_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each raw order status maps to a clean one, with line and dropped-line counts."""
     return status_mapping(_lines(spark, source_dir))
 
 
@@ -208,6 +213,7 @@ def customer_daily_features(spark: SparkSession, source_dir: str, output_dir: st
 
 def gross_by_segment(spark: SparkSession, source_dir: str, start: str = "2025-10-01", end: str = "2025-10-15",
                      output_dir: str | None = None) -> DataFrame:
+    """Summed running totals per day, customer and dimension segment over a date window, written as Parquet."""
     out = output_dir or new_work_dir(spark, "gross_by_segment")
     result = gross_by_dimension_segment(_lines(spark, source_dir), read_table(spark, source_dir, "dim_customer"),
                                         start, end)
@@ -216,6 +222,7 @@ def gross_by_segment(spark: SparkSession, source_dir: str, start: str = "2025-10
 
 
 def scan_counts(spark: SparkSession, source_dir: str, since: str = "2023-10-03") -> DataFrame:
+    """All raw lines, and lines on or after a cutoff day, counted in one pass."""
     return line_counts(_lines(spark, source_dir), since)
 
 
@@ -227,6 +234,7 @@ def daily_status_backfill(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order day: lines, distinct lines and exact repeats."""
     return duplicates_per_day(_lines(spark, source_dir))
 
 
@@ -242,10 +250,12 @@ def dedup_order_lines(spark: SparkSession, source_dir: str, output_dir: str | No
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order day: lines arriving more than a day late and the longest delay."""
     return late_arrivals(_lines(spark, source_dir))
 
 
 def calendar_gaps(spark: SparkSession, source_dir: str, start: str = "2025-06-01", end: str = "2025-12-31") -> DataFrame:
+    """Every day of the period with its raw line count, flagging days without lines."""
     return day_line_counts(_lines(spark, source_dir), start, end)
 
 

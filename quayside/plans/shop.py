@@ -159,30 +159,37 @@ def top_segments_in_sql(orders: DataFrame, customers: DataFrame, k: int = 3) ->
 # ---------------------------------------------------------------- runners
 
 def shop_gmv_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered order value and order count per customer country and segment."""
     return gmv_by_segment(*_shop(spark, source_dir))
 
 
 def shop_top_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three segments with the highest delivered order value in each country, ranked."""
     return top_segments(shop_gmv_by_segment(spark, source_dir))
 
 
 def shop_country_monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered order value, orders and distinct buyers per customer country and month."""
     return country_monthly_gmv(*_shop(spark, source_dir))
 
 
 def shop_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count, total and mean amount per payment method and raw status."""
     return payment_mix(read_table(spark, source_dir, "shop_orders"))
 
 
 def shop_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shop customer: delivered orders and value, last delivered day and rank within the country."""
     return customer_value(*_shop(spark, source_dir))
 
 
 def shop_status_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw shop status with its row count and whether reports count it."""
     return status_audit(read_table(spark, source_dir, "shop_orders"))
 
 
 def shop_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shop orders whose customer is NULL or unknown, with the reason."""
     return orphan_orders(*_shop(spark, source_dir))
 
 

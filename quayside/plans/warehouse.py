@@ -159,19 +159,23 @@ def warehouse_revenue_by_category(spark: SparkSession, source_dir: str, root: st
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three product names with the highest revenue per category and month, ranked."""
     sales, products = _warehouse(spark, source_dir)
     return top_products(revenue_by_category(sales, flatten_products(products)))
 
 
 def warehouse_dropped_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales the revenue report leaves out, by reason and month."""
     return dropped_sales(*_warehouse(spark, source_dir))
 
 
 def warehouse_customer_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units, revenue and distinct products per warehouse customer and month."""
     return customer_monthly(*_warehouse(spark, source_dir))
 
 
 def product_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names shared by several SKUs within a category."""
     return name_collisions(read_table(spark, source_dir, "product_inventory"))
 
 
