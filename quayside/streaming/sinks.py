@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.operators.joins import bounded_broadcast
 from quayside.sinks.files import write_parquet
 from quayside.sources.tables import read_parquet_or_empty
 
 BATCH = "batch_id"
 THROUGH = "through_batch"
+# Keys changed since the last snapshot are broadcast up to this many.
+MAX_BROADCAST_CHANGED_KEYS = 2_000_000
 
 
 class UpdateLog:
@@ -77,29 +80,42 @@ class UpdateLog:
         snapshots = read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
         return snapshots.agg(F.max(THROUGH)).first()[0]
 
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
+        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_latest.{c}").alias(c) for c in values]
+                             ).select(*self.schema.fieldNames())
+
     def _resolve(self, spark: SparkSession, through: int | None = None) -> DataFrame:
+        """Newest row per key from the latest snapshot and the batches after it (up to ``through``).
+
+        The snapshot already holds one row per key, so only the later batches
+        are aggregated; snapshot rows whose key changed since are dropped by a
+        NULL-safe anti join on the changed keys (broadcast when their number
+        is bounded), and the snapshot itself is never shuffled.
+        """
         base = self.latest_snapshot(spark)
         updates = self.log(spark)
         if base is not None:
             updates = updates.where(F.col(BATCH) > F.lit(base))
         if through is not None:
             updates = updates.where(F.col(BATCH) <= F.lit(through))
-        rows = updates.select(*self.schema.fieldNames(), BATCH)
-        if base is not None:
-            snapshot = (read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
-                        .where(F.col(THROUGH) == F.lit(base))
-                        .select(*self.schema.fieldNames(), F.col(THROUGH).alias(BATCH)))
-            rows = snapshot.unionByName(rows)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
-        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_latest.{c}").alias(c) for c in values]
-                             ).select(*self.schema.fieldNames())
+        newest = self._newest_per_key(updates.select(*self.schema.fieldNames(), BATCH))
+        if base is None:
+            return newest
+        snapshot = (read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
+                    .where(F.col(THROUGH) == F.lit(base)).select(*self.schema.fieldNames()))
+        changed = bounded_broadcast(newest.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys]),
+                                    MAX_BROADCAST_CHANGED_KEYS)
+        same_key = [snapshot[k].eqNullSafe(changed[f"_changed_{k}"]) for k in self.keys]
+        return snapshot.join(changed, same_key, "left_anti").unionByName(newest)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The table as of the last written batch: one row per key.
 
-        A single hash aggregate on the keys; ``max_by`` combines partially
-        on the map side, so each key sends one row per task to the shuffle.
+        The batches since the last snapshot are reduced by a hash aggregate on
+        the keys (``max_by`` combines partially on the map side, so each key
+        sends one row per task to the shuffle).
         """
         return self._resolve(spark)
 
