@@ -47,9 +47,19 @@ class UpdateLog:
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: record one micro-batch's changed groups."""
-        rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        rows = self._clustered(updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long")))
         write_parquet(rows, self.path, partition_by=[*self.partition_by, BATCH], dynamic_overwrite=True)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered by the layout columns before a partitioned write.
+
+        Aggregated rows arrive hash-partitioned by the keys, so every task
+        would hold rows of nearly every folder and write a file into each.
+        The ``rebalance`` hint clusters them by folder instead, and lets
+        adaptive execution split a large folder over several tasks.
+        """
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def batch_writer(self, compact_every: int | None = None):
         """A ``foreachBatch`` handler that also compacts after every ``compact_every``-th batch."""
         def write(updates: DataFrame, batch_id: int) -> None:
@@ -132,7 +142,7 @@ class UpdateLog:
         if newest is None or newest - 1 <= (base if base is not None else -1):
             return None
         through = newest - 1
-        folded = self._resolve(spark, through).withColumn(THROUGH, F.lit(through).cast("long"))
+        folded = self._clustered(self._resolve(spark, through).withColumn(THROUGH, F.lit(through).cast("long")))
         write_parquet(folded, self._snapshot_path(), partition_by=[THROUGH, *self.partition_by],
                       dynamic_overwrite=True)
         return through
