@@ -158,11 +158,21 @@ def start_update_query(aggregate: DataFrame, table: UpdateLog, checkpoint_dir: s
 
 
 def start_append_query(rows: DataFrame, output_dir: str, checkpoint_dir: str,
-                       trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Append rows to a Parquet file sink; its commit log makes each batch land exactly once."""
+                       trigger: dict | None = None, name: str | None = None,
+                       partition_by: list[str] | None = None) -> StreamingQuery:
+    """Append rows to a Parquet file sink; its commit log makes each batch land exactly once.
+
+    With ``partition_by`` the output is laid out in one folder per value, and
+    each batch's rows are first gathered by those columns so that a batch
+    writes one file per folder it touches.
+    """
+    if partition_by:
+        rows = rows.repartition(*partition_by)
     writer = (rows.writeStream.outputMode("append").format("parquet").option("compression", "zstd")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or CATCH_UP)))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return writer.start()

@@ -148,7 +148,7 @@ def test_dedup_emits_each_distinct_line_once_across_restarts(spark, scratch):
 
     def start_and_wait(stream):
         streams.await_caught_up(streams.start_append_query(
-            streams.distinct_lines(stream), out, os.path.join(scratch, "checkpoint")))
+            streams.distinct_lines(stream), out, os.path.join(scratch, "checkpoint"), partition_by=["ds"]))
 
     replay(spark, scratch, start_and_wait)
     # A copy of the newest emitted line arrives in a later run; the restored state knows it.
@@ -158,6 +158,8 @@ def test_dedup_emits_each_distinct_line_once_across_restarts(spark, scratch):
     result = streams.read_distinct_lines(spark, out)
     expected = all_lines(spark).distinct().select(*result.columns)
     assert result.count() == 8
+    assert sorted(d for d in os.listdir(out) if d.startswith("ds=")) == [
+        "ds=2025-06-01", "ds=2025-06-02", "ds=2025-06-03"]
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
 
 
