@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import clean_order_status, email_key, phone_key, snake_case
 
+# Generated strings shaped like headers, statuses, phone numbers and e-mail
+# addresses, made up for the test.
 ASCII = st.text(alphabet=st.sampled_from("abcdeghilnpstABCDEPS -_/.()0123456789"), max_size=14)
 STATUS_WORDS = st.sampled_from(["shipped", "SHIPPED", " shipped", "shipping", "ship", "pending", "PENDING ",
                                 "pend", "cancelled", "canceled", "Canc", "new", "other", "returned", ""])
