@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import clean_order_status
+from quayside.operators.lines import clean_orders
 from quayside.operators.quality import QualityGateError
 from quayside.plans import orders
 from tests.compare import assert_same_rows
@@ -97,3 +98,15 @@ def test_typed_load_rejects_duplicate_keys_and_keeps_old_table(spark, scratch):
     with pytest.raises(QualityGateError):
         load_typed_table(bad, "pk_case.dim", DIM_CUSTOMER, scratch, primary_key="customer_id")
     assert spark.table("pk_case.dim").count() == 2
+
+
+def test_cleaning_keeps_zero_and_positive_totals_only(spark):
+    day = dt.date(2025, 10, 1)
+    lines = spark.createDataFrame(  # made-up lines around the zero boundary
+        [(1, 5, "shipped", None, day), (2, 5, "shipped", -0.01, day), (3, 5, "shipped", 0.0, day),
+         (4, None, "pending", 5.0, day)],
+        "order_id long, customer_id long, order_status string, total double, ds date")
+    got = sorted((r.order_id, r.customer_id, r.total) for r in clean_orders(lines).collect())
+    assert got == [(3, 5, 0.0), (4, None, 5.0)]
+    reasons = {r.order_id: r.reason for r in orders.quarantine_orders(lines).collect()}
+    assert reasons == {1: "missing_total", 2: "negative_total"}
