@@ -62,3 +62,13 @@ def test_top_k_keeps_k_rows_per_task_before_the_shuffle(spark, sf_dir):
 def test_no_python_evaluation(spark, sf_dir, job):
     plan = physical(job(spark, sf_dir))
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF", plan)
+
+
+def test_sql_over_a_file_path_pushes_its_filter(spark, sf_dir):
+    df = spark.sql(f"SELECT order_status, COUNT(*) AS lines FROM parquet.`{sf_dir}/order_lines.parquet` "
+                   "WHERE ds BETWEEN DATE'2025-10-01' AND DATE'2025-10-15' GROUP BY ALL")
+    plan = physical(df)
+    assert "GreaterThanOrEqual(ds,2025-10-01)" in plan
+    assert scan_columns(plan, "order_lines") == [["order_status", "ds"]]
+    expected = read_table(spark, sf_dir, "order_lines").where("ds BETWEEN '2025-10-01' AND '2025-10-15'").count()
+    assert sum(r.lines for r in df.collect()) == expected
