@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.calendar import as_date
+from quayside.session import new_work_dir
 from quayside.sources.tables import read_table
 
 CATEGORIES = ["segment", "customer_type", "loyalty_tier", "region", "acquisition_channel"]
@@ -76,8 +77,15 @@ def evaluate(scores: DataFrame) -> dict:
             "held_out": row.n}
 
 
-def customer_activity_model(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31") -> DataFrame:
-    """Train on four fifths of the dimension and score every customer."""
+def customer_activity_model(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31",
+                            output_dir: str | None = None) -> DataFrame:
+    """Train on four fifths of the dimension, save the model, and score every customer with the saved model.
+
+    The fitted pipeline (encoders, imputer medians and trees) is written under
+    ``<output_dir>/model`` and read back, so the scores come from the same
+    artifact a later scoring job would load.
+    """
+    out = output_dir or new_work_dir(spark, "customer_activity_model")
     features = activity_features(read_table(spark, source_dir, "dim_customer"), as_of).cache()
-    model = train(features)
-    return score(model, features)
+    train(features).write().overwrite().save(f"{out}/model")
+    return score(PipelineModel.load(f"{out}/model"), features)
