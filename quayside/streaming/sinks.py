@@ -47,8 +47,9 @@ class UpdateLog:
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: record one micro-batch's changed groups."""
-        rows = self._clustered(updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long")))
-        write_parquet(rows, self.path, partition_by=[*self.partition_by, BATCH], dynamic_overwrite=True)
+        rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        write_parquet(self._clustered(rows), self.path, partition_by=[*self.partition_by, BATCH],
+                      dynamic_overwrite=True)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rows gathered by the layout columns before a partitioned write.
