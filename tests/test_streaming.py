@@ -236,3 +236,26 @@ def test_day_lateness_closes_old_days(spark, scratch):
             table, os.path.join(scratch, "ckpt")))
     got = {r.ds: (r.orders, r.gross) for r in table.current(spark).collect()}
     assert got == {D(2025, 6, 1): (1, 10.0), D(2025, 6, 4): (1, 5.0), D(2025, 6, 5): (1, 20.0)}
+
+
+def test_crash_after_writing_a_batch_replays_it_without_double_counting(spark, scratch):
+    table = streams.daily_status_table(os.path.join(scratch, "table"))
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "checkpoint")
+
+    def crash_after_writing(updates, batch_id):
+        table.write_batch(updates, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after the write, before the batch was committed")
+
+    for wave_number, wave in enumerate(WAVES):
+        spark.createDataFrame(wave, ORDER_LINES).write.mode("append").parquet(landing)
+        aggregate = streams.daily_status_counts(order_line_stream(spark, landing))
+        if wave_number == 1:
+            query = (aggregate.writeStream.outputMode("update").foreachBatch(crash_after_writing)
+                     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            with pytest.raises(Exception):
+                streams.await_caught_up(query)
+        streams.await_caught_up(streams.start_update_query(aggregate, table, checkpoint))
+    expected = daily_status_totals(all_lines(spark))
+    keys = ["ds", "order_status"]
+    assert rows(table.current(spark), keys) == rows(expected.select(*table.schema.fieldNames()), keys)
