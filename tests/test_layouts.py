@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from quayside.plans import generate, health, orders
+from quayside.plans import generate, health, orders, warehouse
 
 
 def data_files(folder: str) -> list[str]:
@@ -55,3 +56,27 @@ def test_country_figures_are_published_as_zstd(spark, sf_dir, scratch):
     out = os.path.join(scratch, "out")
     health.life_expectancy_by_country(spark, sf_dir, output_dir=out).count()
     assert codecs(out) == {"ZSTD"}
+
+
+def test_product_export_writes_one_json_object_per_line(spark, sf_dir, scratch):
+    back = warehouse.export_products_json(spark, sf_dir, output_dir=scratch)
+    records = [json.loads(line) for path in glob.glob(os.path.join(scratch, "*.json"))
+               for line in open(path, encoding="utf-8") if line.strip()]
+    assert len(records) == back.count() == spark.read.parquet(f"{sf_dir}/product_inventory.parquet").count()
+    assert all(set(r) == {"sku", "name", "category", "unit_price", "is_active"} for r in records)
+
+
+def test_order_quarantine_and_clean_rows_are_written_apart_and_add_up(spark, sf_dir, scratch):
+    held = orders.orders_clean_quarantine(spark, sf_dir, output_dir=scratch)
+    clean = spark.read.parquet(os.path.join(scratch, "clean"))
+    raw = spark.read.parquet(f"{sf_dir}/order_lines.parquet").count()
+    assert held.count() + clean.count() == raw
+    assert clean.where(F.col("total").isNull() | (F.col("total") < 0)).count() == 0
+
+
+def test_panel_quarantine_and_passing_rows_are_written_apart_and_add_up(spark, sf_dir, scratch):
+    held = health.life_expectancy_quarantine(spark, sf_dir, output_dir=scratch)
+    passing = spark.read.parquet(os.path.join(scratch, "clean"))
+    raw = spark.read.parquet(f"{sf_dir}/life_expectancy.parquet").count()
+    assert held.count() + passing.count() == raw
+    assert held.where(F.size("reasons") == 0).count() == 0
