@@ -98,6 +98,11 @@ def test_typed_load_rejects_duplicate_keys_and_keeps_old_table(spark, scratch):
     with pytest.raises(QualityGateError):
         load_typed_table(bad, "pk_case.dim", DIM_CUSTOMER, scratch, primary_key="customer_id")
     assert spark.table("pk_case.dim").count() == 2
+    # Ids delivered as text do not fit the declared BIGINT: the load fails and the old table stays.
+    as_text = good.withColumn("customer_id", F.col("customer_id").cast("string"))
+    with pytest.raises(Exception, match="(?i)cast|customer_id"):
+        load_typed_table(as_text, "pk_case.dim", DIM_CUSTOMER, scratch, primary_key="customer_id")
+    assert spark.table("pk_case.dim").count() == 2
 
 
 def test_cleaning_keeps_zero_and_positive_totals_only(spark):
