@@ -130,7 +130,10 @@ def distinct_lines(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
 
     Copies are equal in every column, arrival time included, so remembering
     the lines of the last ``lateness`` of arrival time finds every copy of a
-    stream that arrives in arrival order; older state is dropped.
+    stream that arrives in arrival order; older state is dropped.  A line
+    more than ``lateness`` behind the newest arrival already seen counts as
+    late and is dropped too, so the feed must be in arrival order to within
+    that margin.
     """
     columns = ORDER_LINES.fieldNames()
     return (lines.withColumn(_EVENT_TIME, event_time("arrived_at"))
