@@ -37,8 +37,8 @@ STREAMING_CONF = {
 
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
-                  app_name: str = "quayside") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings.
+                  app_name: str = "quayside", extra_conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings (plus ``extra_conf``).
 
     Pass ``master=None`` and ``shuffle_partitions=None`` under ``spark-submit``,
     so the cluster's own master and partition count stay in force.
@@ -46,7 +46,7 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -25,8 +25,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="quayside-tests")
     scratch = tempfile.mkdtemp(prefix="quayside-tests-")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="quayside-tests",
+                            extra_conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
