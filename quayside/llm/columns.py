@@ -1,0 +1,17 @@
+"""Names for helper columns that cannot clash with a caller's own columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names`` with underscores in front until none is a column of ``df`` (in any letter case)."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        out.append(name)
+    return out
