@@ -1,15 +1,11 @@
-"""Connected components of records linked through shared keys.
-
-Input is a membership table (node, key): nodes sharing any key are linked,
-and components are the transitive closure.  Pairs of linked nodes are never
-materialised: each round takes the smallest label of every key group (an
-aggregation, partial before the shuffle, so a key shared by a third of all
-nodes costs one row per task), gives each node the smallest label among its
-key groups, and then jumps pointers (a node adopts its label's label), which
-halves path lengths and bounds the number of rounds by the logarithm of the
-longest chain.  Joins on keys or labels that gather many rows are salted.
-Each round is checkpointed so lineage stays short and a lost executor only
-repeats the current round.
+"""Connected components of records linked by edges or through shared keys.
+
+Each round, every node takes the neighbour (or itself) with the smallest hash
+for that round, and the edges are rewritten between the nodes so chosen.  The
+graph shrinks by a constant share each round whatever the order of the node
+names, so the rounds grow with the logarithm of its size.  When no edge is left,
+the choices are followed back to the nodes of the first round.  A round's
+choices and edges are checkpointed: a lost executor repeats at most that round.
 """
 
 from __future__ import annotations
@@ -17,37 +13,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import hot_keys, salted_join
+from quayside.operators.joins import salted_join
 from quayside.session import ensure_checkpoint_dir
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) for every node of ``memberships`` (columns node, key; both text).
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node in ``edges`` (columns a and b, of one type).
+
+    ``component`` is the smallest node of the connected set.  An edge from a node
+    to itself, or to null, only names the node; edges of null alone are skipped.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.select("a", "b")
+    saved = edges.where("a is not null or b is not null").select(
+        F.coalesce("a", "b").alias("a"), F.coalesce("b", "a").alias("b")).distinct().checkpoint()
+    live = saved.where("a <> b")
+    choices = []
+    while not live.isEmpty():
+        ranked = lambda c, r=len(choices): F.struct(F.xxhash64(F.lit(r), c).alias("rank"), F.col(c).alias("node"))
+        both = live.select("a", "b").union(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        chosen = (both.groupBy("a").agg(F.min(ranked("b")).alias("near"))
+                  .select(F.col("a").alias("node"), F.least(ranked("a"), "near")["node"].alias("next")).checkpoint())
+        left, right = (chosen.select(F.col("node").alias(c), F.col("next").alias(f"next_{c}")) for c in "ab")
+        live = (live.join(left, "a").join(right, "b").select(F.least("next_a", "next_b").alias("a"),
+                                                             F.greatest("next_a", "next_b").alias("b"))
+                .where("a <> b").distinct().checkpoint())
+        choices.append(chosen)
+    nodes = saved.select(F.col("a").alias("node")).union(saved.select("b")).distinct()
+    if not choices:
+        return nodes.select("node", F.col("node").alias("component"))
+    roots = choices.pop().withColumnRenamed("next", "root")
+    while choices:
+        further = roots.select(F.col("node").alias("next"), "root")
+        roots = choices.pop().join(further, "next", "left").select("node", F.coalesce("root", "next").alias("root"))
+    roots = roots.checkpoint()
+    # A node whose choice was itself in the last round it took part in is its own root.
+    smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
+    named = roots.join(smallest, "root").select("node", "component")
+    return nodes.join(named, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def components_by_key(memberships: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``memberships`` (columns node, key) with a key; nodes sharing a key are linked.
 
-    ``component`` is the smallest node label of the node's connected set.
+    Each node is linked to the smallest node of its key, so a key shared by n
+    nodes gives n edges rather than their pairs.
     """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = memberships.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
-    hot_links = hot_keys(links, "key").checkpoint()
-    labels = links.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (salted_join(links, key_min, "key", "inner", hot=hot_links)
-                   .groupBy("node").agg(F.min("key_label").alias("offer")))
-        relabelled = (labels.join(offered, "node", "left")
-                      .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        relabelled = relabelled.checkpoint()
-        parents = relabelled.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = salted_join(relabelled, parents, "label", "left", hot=hot_keys(relabelled, "label"))
-        jumped = jumped.select("node", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "before"), "node")
-                   .where(F.col("label") != F.col("before")).limit(1).count())
-        labels = jumped
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = memberships.select("node", "key").where("node is not null and key is not null").distinct()
+    smallest = links.groupBy("key").agg(F.min("node").alias("first"))
+    return connected_components(salted_join(links, smallest, "key").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 def component_sizes(assigned: DataFrame, component: str = "component") -> DataFrame:

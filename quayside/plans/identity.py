@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import email_key, phone_key
-from quayside.operators.graph import component_sizes, connected_components
+from quayside.operators.graph import component_sizes, components_by_key
 from quayside.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def identity_components(dim: DataFrame, shop_customers: DataFrame) -> DataFrame:
     memberships = (nodes.select(F.col("label").alias("node"), F.concat(F.lit("e:"), "email_key").alias("key"))
                    .unionByName(nodes.select(F.col("label").alias("node"),
                                              F.concat(F.lit("p:"), "phone_key").alias("key"))))
-    linked = connected_components(memberships)
+    linked = components_by_key(memberships)
     assigned = (nodes.join(linked, nodes["label"] == linked["node"], "left")
                 .select("source", "customer_id", F.coalesce("component", "label").alias("component")))
     return component_sizes(assigned).select("source", "customer_id", "component", "size")
