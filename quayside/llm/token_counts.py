@@ -78,7 +78,7 @@ class PrefixCounter:
         levels = [(np.zeros(1, np.uint64), np.zeros(1), np.zeros(1, np.int64))]
         above = [np.zeros(len(words), np.int64)]  # each word's node in the last levels
         depth = 0
-        powers = np.cumprod(np.concatenate([[1], np.full(max(self.by_length, default=1), _STEP)]).astype(np.uint64))
+        powers = np.cumprod([np.uint64(1)] + [_STEP] * max(self.by_length, default=1), dtype=np.uint64)
         while len(alive):
             code = flat[begins[alive] + depth]
             whole = levels[-1][0][above[-1][alive]] * _STEP + mixed(code)
