@@ -105,8 +105,8 @@ def snake_case_mapping(headers: list[str]) -> list[tuple[int, str, str]]:
 
 
 def email_key(c: str | Column) -> Column:
-    """Matching key of an e-mail address: trimmed and lower-cased; NULL when empty."""
-    k = F.lower(F.trim(col(c)))
+    """Matching key of an e-mail address: without white space around it, lower-cased; NULL when empty."""
+    k = F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
     return F.when(F.length(k) > 0, k)
 
 

@@ -155,7 +155,9 @@ def incremental_restart(spark: SparkSession, source_dir: str, initial_marker: st
     lines = _lines(spark, source_dir)
     write_delta(lines, f"{work}/delta", store.read())          # stops before saving the marker
     newest = publish(lines, f"{work}/delta", store)             # resumes from the old marker
-    if newest is None or store.read() != newest:
+    if newest is None:                                          # no day was new to begin with
+        return spark.createDataFrame([], DELTA_SCHEMA)
+    if store.read() != newest:
         raise RuntimeError("rerun did not advance the marker")
     if publish(lines, f"{work}/delta", store) is not None:      # nothing new: a no-op
         raise RuntimeError("a run with nothing new wrote a delta")

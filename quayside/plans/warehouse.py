@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import month_label
+from quayside.functions.columns import cents, month_label
 from quayside.operators.joins import bounded_broadcast
 from quayside.operators.ranking import top_k_per_group
 from quayside.session import new_work_dir
@@ -81,7 +81,7 @@ def revenue_by_category(sales: DataFrame, products_flat: DataFrame) -> DataFrame
     return (sales.join(active, "product_sku")
             .groupBy("product_category", "product_name", month_label("sale_date").alias("sales_month"))
             .agg(F.sum("quantity").alias("total_units_sold"),
-                 F.sum(F.col("quantity") * F.col("unit_price")).alias("total_revenue_usd"),
+                 (F.sum(F.col("quantity") * cents("unit_price")) / F.lit(100.0)).alias("total_revenue_usd"),
                  F.count_distinct("customer_id").alias("distinct_customers")))
 
 

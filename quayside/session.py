@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Settings for the streaming jobs, applied before a query first starts (they
@@ -38,7 +39,7 @@ STREAMING_CONF = {
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "quayside", extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings (plus ``extra_conf``).
+    """Create (or reuse) a session with the recommended and the streaming settings (plus ``extra_conf``).
 
     Pass ``master=None`` and ``shuffle_partitions=None`` under ``spark-submit``,
     so the cluster's own master and partition count stay in force.
@@ -46,7 +47,7 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **STREAMING_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

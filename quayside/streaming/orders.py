@@ -12,12 +12,11 @@ an order's lines, so ``gross`` over-counts order value by design, exactly as
 the batch daily reports do.
 
 State size: ``daily_status_counts`` and ``late_cutoff_counts`` keep one row
-per day (and status), ``arrival_hourly`` one row per open hour, and
-``distinct_lines`` the lines of the last ``lateness`` of arrival time.
-``customer_day_features`` keeps one row per customer and day for as long as
-late lines may update it; at scale run it with the RocksDB state store
-(``session.STREAMING_CONF``), which keeps state on local disk instead of the
-executor heap, or give it a ``day_lateness`` after which a day is closed.
+per day (and status) and ``arrival_hourly`` one row per hour.  The distinct lines
+need no state: a batch is compared with what was written for its arrival days.
+``customer_day_features`` keeps one row per customer and day, since late lines
+may update it; run it with the RocksDB state store (``session.STREAMING_CONF``),
+which keeps state on local disk instead of the executor heap.
 """
 
 from __future__ import annotations
@@ -46,63 +45,42 @@ LATE_CUTOFF = T.StructType([T.StructField("ds", T.DateType()), T.StructField("li
 
 CATCH_UP = {"availableNow": True}
 _EVENT_TIME = "_event_time"
+_ARRIVAL_DAY, _BATCH = "arrival_day", "batch"
+_WRITTEN_LINES = T.StructType([*ORDER_LINES.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_ARRIVAL_DAY, T.DateType())])
 
 
 # ------------------------------------------------------------ transformations
 
-_DAY = "_day"
-
-
-def _by_day(lines: DataFrame, day_lateness: str | None) -> tuple[DataFrame, list[str]]:
-    """Lines and the extra grouping key that bounds per-day state, if any.
-
-    With ``day_lateness`` the start of ``ds`` becomes an event time with a
-    watermark that trails the newest ds seen by that much: days behind it
-    leave the state, and lines for them are ignored.  Without it every day
-    stays open for good.
-    """
-    if day_lateness is None:
-        return lines, []
-    timed = (lines.withColumn(_DAY, event_time(F.col("ds").cast("timestamp_ntz")))
-             .withWatermark(_DAY, day_lateness))
-    return timed, [_DAY]
-
-
-def daily_status_counts(lines: DataFrame, day_lateness: str | None = None) -> DataFrame:
+def daily_status_counts(lines: DataFrame) -> DataFrame:
     """Per (ds, raw order_status): lines and summed running totals, late lines in their own day.
 
-    By default a line updates its day however late it arrives, and the state
-    holds one row per day and status ever seen; ``day_lateness`` bounds it
-    (see ``_by_day``).
+    A line updates its day however late it arrives; the state holds one row per
+    day and status ever seen.
     """
-    timed, extra = _by_day(lines, day_lateness)
-    return (timed.groupBy("ds", "order_status", *extra)
+    return (lines.groupBy("ds", "order_status")
             .agg(F.count(F.lit(1)).alias("orders"), sum_money("total").alias("gross"))
             .select("ds", "order_status", "orders", "gross"))
 
 
-def customer_day_features(lines: DataFrame, day_lateness: str | None = None) -> DataFrame:
+def customer_day_features(lines: DataFrame) -> DataFrame:
     """Per (customer_id, ds), NULL customer its own group: lines, summed and mean running total.
 
-    By default every customer-day stays in the state, so that any late line
-    updates it; ``day_lateness`` trades that for state bounded to the recent
-    days (see ``_by_day``).
+    Every customer-day stays in the state, so that any late line updates it.
     """
-    timed, extra = _by_day(lines, day_lateness)
-    return (timed.groupBy("customer_id", "ds", *extra)
+    return (lines.groupBy("customer_id", "ds")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents("total")).alias("_gross_cents"),
                  F.count("total").alias("_totals"))
             .select("customer_id", "ds", "orders", (F.col("_gross_cents") / F.lit(100.0)).alias("gross"),
                     (F.col("_gross_cents") / F.lit(100.0) / F.col("_totals")).alias("avg_ticket")))
 
 
-def arrival_hourly(lines: DataFrame, lateness: str = "1 hour") -> DataFrame:
+def arrival_hourly(lines: DataFrame) -> DataFrame:
     """Lines and item revenue per one-hour window of arrival time, aligned to whole wall-clock hours.
 
-    The watermark trails the newest arrival by ``lateness``; windows behind it
-    are complete and leave the state, and lines older than it are ignored.
+    Every window stays open, so a line counts however late it comes in; the state
+    is one row per hour.
     """
-    timed = lines.withColumn(_EVENT_TIME, event_time("arrived_at")).withWatermark(_EVENT_TIME, lateness)
+    timed = lines.withColumn(_EVENT_TIME, event_time("arrived_at"))
     return (timed.groupBy(F.window(_EVENT_TIME, "1 hour").alias("_window"))
             .agg(F.count(F.lit(1)).alias("lines"), sum_money("item_price").alias("revenue"))
             .select(wall_clock("_window.start").alias("window_start"),
@@ -125,23 +103,6 @@ def late_cutoff_counts(lines: DataFrame, allowed_lateness_days: int = 3) -> Data
                  F.count_if(~on_time).alias("dropped")))
 
 
-def distinct_lines(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Each line the first time a line equal in every column arrives.
-
-    Copies are equal in every column, arrival time included, so remembering
-    the lines of the last ``lateness`` of arrival time finds every copy of a
-    stream that arrives in arrival order; older state is dropped.  A line
-    more than ``lateness`` behind the newest arrival already seen counts as
-    late and is dropped too, so the feed must be in arrival order to within
-    that margin.
-    """
-    columns = ORDER_LINES.fieldNames()
-    return (lines.withColumn(_EVENT_TIME, event_time("arrived_at"))
-            .withWatermark(_EVENT_TIME, lateness)
-            .dropDuplicates([*columns, _EVENT_TIME])
-            .select(*columns))
-
-
 # ------------------------------------------------------------------ queries
 
 def start_update_query(aggregate: DataFrame, table: UpdateLog, checkpoint_dir: str,
@@ -160,25 +121,32 @@ def start_update_query(aggregate: DataFrame, table: UpdateLog, checkpoint_dir: s
     return writer.start()
 
 
-def start_append_query(rows: DataFrame, output_dir: str, checkpoint_dir: str,
-                       trigger: dict | None = None, name: str | None = None,
-                       partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append rows to a Parquet file sink; its commit log makes each batch land exactly once.
+def start_distinct_query(lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+                         name: str | None = None) -> StreamingQuery:
+    """Write each line the first time that a line equal in every column arrives, in whatever order.
 
-    With ``partition_by`` the output is laid out in one folder per value, and
-    each batch's rows are first gathered by those columns so that a batch
-    writes one file per folder it touches.
+    Copies share their arrival time, so a batch is compared only with the lines
+    written earlier for its own arrival days.  Each batch has a folder of its own,
+    which a replay of the batch overwrites.
     """
-    if partition_by:
-        rows = rows.repartition(*partition_by)
-    writer = (rows.writeStream.outputMode("append").format("parquet").option("compression", "zstd")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir)
-              .trigger(**(trigger or CATCH_UP)))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    columns = ORDER_LINES.fieldNames()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*columns).distinct().withColumn(_ARRIVAL_DAY, F.to_date("arrived_at")).persist()
+        days = [r[0] for r in rows.select(_ARRIVAL_DAY).distinct().collect()]  # bounded by the calendar
+        held = F.col(_ARRIVAL_DAY)
+        earlier = read_parquet_or_empty(spark, output_dir, _WRITTEN_LINES).where(
+            (F.col(_BATCH) < batch_id) & (held.isin([d for d in days if d]) | (held.isNull() & F.lit(None in days))))
+        old, same = earlier.alias("old"), F.lit(True)
+        for c in columns:
+            same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+        (rows.alias("new").join(old, same, "left_anti").write.mode("overwrite").partitionBy(_ARRIVAL_DAY)
+         .option("compression", "zstd").option("partitionOverwriteMode", "static").parquet(f"{output_dir}/{_BATCH}={batch_id}"))
+        rows.unpersist()
+
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).trigger(**(trigger or CATCH_UP))
+    return (writer.queryName(name) if name else writer).start()
 
 
 def await_caught_up(query: StreamingQuery) -> None:
@@ -212,5 +180,5 @@ def read_late_cutoff_counts(spark: SparkSession, table: UpdateLog) -> DataFrame:
 
 
 def read_distinct_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The deduplicated lines, read through the sink's commit log (only committed batches)."""
-    return read_parquet_or_empty(spark, output_dir, ORDER_LINES).select(*DEDUP_COLUMNS)
+    """The deduplicated lines."""
+    return read_parquet_or_empty(spark, output_dir, _WRITTEN_LINES).select(*DEDUP_COLUMNS)

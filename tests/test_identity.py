@@ -1,4 +1,4 @@
-from quayside.operators.graph import connected_components
+from quayside.operators.graph import components_by_key, connected_components
 from quayside.plans import identity
 from tests.compare import assert_same_rows
 
@@ -17,16 +17,23 @@ def test_long_chain_and_hub(spark):
     # A chain n000 - n001 - ... - n199 linked through consecutive keys, plus a hub key shared by 300 nodes.
     chain = [(f"n{i:03d}", f"k{i}") for i in range(200)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(199)]
     hub = [(f"h{i:03d}", "hub") for i in range(300)] + [("h299", "solo"), ("z", None)]
-    got = {r.node: r.component for r in connected_components(
+    got = {r.node: r.component for r in components_by_key(
         spark.createDataFrame(chain + hub, "node string, key string")).collect()}
     assert {got[f"n{i:03d}"] for i in range(200)} == {"n000"}
     assert {got[f"h{i:03d}"] for i in range(300)} == {"h000"}
     assert "z" not in got
 
 
+def test_chain_whose_labels_fall_away_from_the_smallest(spark):
+    order = [0, *range(199, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 500), (501, None)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(200), 0), 500: 500, 501: 501}
+
+
 def test_contact_keys(spark):
     # Made-up contact details in different spellings of the same address and number.
-    dim = spark.createDataFrame([(1, " A@X.test ", "+1 (555) 010-2000"), (2, "", "555.010.2000"), (3, None, "12-34")],
+    dim = spark.createDataFrame([(1, "\t A@X.test \n", "+1 (555) 010-2000"), (2, "", "555.010.2000"), (3, None, "12-34")],
                                 "customer_id long, email string, phone string")
     shop = spark.createDataFrame([(1, "a@x.test", None)], "customer_id long, email string, phone string")
     got = {(r.source, r.customer_id): (r.component, r.size) for r in identity.identity_components(dim, shop).collect()}

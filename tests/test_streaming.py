@@ -147,8 +147,7 @@ def test_dedup_emits_each_distinct_line_once_across_restarts(spark, scratch):
     out = os.path.join(scratch, "table")
 
     def start_and_wait(stream):
-        streams.await_caught_up(streams.start_append_query(
-            streams.distinct_lines(stream), out, os.path.join(scratch, "checkpoint"), partition_by=["ds"]))
+        streams.await_caught_up(streams.start_distinct_query(stream, out, os.path.join(scratch, "checkpoint")))
 
     replay(spark, scratch, start_and_wait)
     # A copy of the newest emitted line arrives in a later run; the restored state knows it.
@@ -158,8 +157,7 @@ def test_dedup_emits_each_distinct_line_once_across_restarts(spark, scratch):
     result = streams.read_distinct_lines(spark, out)
     expected = all_lines(spark).distinct().select(*result.columns)
     assert result.count() == 8
-    assert sorted(d for d in os.listdir(out) if d.startswith("ds=")) == [
-        "ds=2025-06-01", "ds=2025-06-02", "ds=2025-06-03"]
+    assert any(d.startswith("batch=") for d in os.listdir(out))
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
 
 
@@ -220,22 +218,20 @@ def test_compaction_keeps_the_current_table_and_skips_folded_batches(spark, scra
     assert "(batch_id#" in plan and "> 3)" in plan
 
 
-def test_day_lateness_closes_old_days(spark, scratch):
-    table = streams.customer_day_table(os.path.join(scratch, "table"))
-    landing = os.path.join(scratch, "landing")
-    waves = [  # made-up lines: June 1, then June 5, then a straggler for June 1 after its day has closed
-        [line(1, "A", 7, "shipped", 10.0, 10.0, D(2025, 6, 1), T(2025, 6, 1, 9, 0))],
-        [line(2, "A", 7, "shipped", 20.0, 20.0, D(2025, 6, 5), T(2025, 6, 5, 9, 0))],
-        [line(3, "B", 7, "shipped", 5.0, 5.0, D(2025, 6, 1), T(2025, 6, 6, 9, 0)),
-         line(4, "B", 7, "shipped", 5.0, 5.0, D(2025, 6, 4), T(2025, 6, 6, 9, 0))],
-    ]
-    for wave in waves:
+def test_lines_that_arrive_days_out_of_order_are_kept(spark, scratch):
+    # Made-up lines: the second wave is days behind the first and repeats one of its lines.
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    new = line(1, "A", 7, "shipped", 10.0, 10.0, D(2025, 6, 5), T(2025, 6, 5, 9, 0))
+    late = [line(2, "A", None, "shipped", 5.0, 5.0, D(2025, 6, 1), T(2025, 6, 1, 9, 0)),
+            line(3, "A", 7, "shipped", 5.0, 5.0, D(2025, 6, 2), T(2025, 6, 2, 9, 30))]
+    hourly = streams.arrival_hourly_table(os.path.join(scratch, "hourly"))
+    for wave in ([new], [*late, late[0], new]):
         spark.createDataFrame(wave, ORDER_LINES).write.mode("append").parquet(landing)
+        streams.await_caught_up(streams.start_distinct_query(order_line_stream(spark, landing), out, os.path.join(scratch, "a")))
         streams.await_caught_up(streams.start_update_query(
-            streams.customer_day_features(order_line_stream(spark, landing), day_lateness="2 days"),
-            table, os.path.join(scratch, "ckpt")))
-    got = {r.ds: (r.orders, r.gross) for r in table.current(spark).collect()}
-    assert got == {D(2025, 6, 1): (1, 10.0), D(2025, 6, 4): (1, 5.0), D(2025, 6, 5): (1, 20.0)}
+            streams.arrival_hourly(order_line_stream(spark, landing)), hourly, os.path.join(scratch, "b")))
+    assert sorted(r.order_id for r in streams.read_distinct_lines(spark, out).collect()) == [1, 2, 3]
+    assert sum(r.lines for r in hourly.current(spark).collect()) == 5
 
 
 def test_crash_after_writing_a_batch_replays_it_without_double_counting(spark, scratch):

@@ -36,45 +36,35 @@ def test_report_is_sorted_by_revenue(spark, sf_dir):
 
 
 def _sample_files(folder):
-    """The fixed sample: 61 sales over three SKUs and 18 products (made up for the test)."""
-    skus = ["TIRE_R_001", "HELMET_A_005", "TIRE_R_001", "BRAKE_L_002"]
-    qty = [2, 1, 5, 3]
-    lines = ["order_id,product_sku,quantity,sale_date,customer_id"]
-    for i in range(61):
-        day = dt.date(2023, 10, 1) + dt.timedelta(days=i // 2)
-        lines.append(f"{1001 + i},{skus[i % 4]},{qty[i % 4]},{day},C{123 + i}")
+    """Seven sales and four products, made up for the test: one product is inactive and one SKU unknown."""
     os.makedirs(f"{folder}/sales")
     with open(f"{folder}/sales/sales.csv", "w") as f:
-        f.write("\n".join(lines) + "\n")
-    products = [{"sku": "TIRE_R_001", "name": "Road Tire Pro", "category": "Wheels", "unit_price": 50.0, "is_active": True},
-                {"sku": "HELMET_A_005", "name": "Aero Helmet 5", "category": "Accessories", "unit_price": 120.0, "is_active": True},
-                {"sku": "BRAKE_L_002", "name": "Light Brake", "category": "Brakes", "unit_price": 80.0, "is_active": True}]
-    cats = ["Wheels", "Accessories", "Brakes"]
-    for i in range(15):
-        name = "Ultimate Brake" if i in (3, 9) else f"Part {i}"
-        products.append({"sku": f"X_{i:03d}", "name": name, "category": cats[i % 3], "unit_price": 50.0 + i * 10,
-                         "is_active": True})
+        f.write("order_id,product_sku,quantity,sale_date,customer_id\n"
+                "1,SADDLE-11,2,2025-03-02,C7\n2,SADDLE-11,1,2025-03-09,C7\n3,SADDLE-11,4,2025-04-01,C8\n"
+                "4,FORK-20,1,2025-03-15,C9\n5,BELL-05,10,2025-03-20,C7\n6,PUMP-01,3,2025-03-21,C9\n7,GONE-99,1,2025-03-22,C9\n")
+    product = lambda sku, name, category, price, active=True: {
+        "sku": sku, "name": name, "category": category, "unit_price": price, "is_active": active}
     os.makedirs(f"{folder}/products")
     with open(f"{folder}/products/products.json", "w") as f:
-        json.dump(products, f, indent=4)
+        json.dump([product("SADDLE-11", "Trail Saddle", "Frames", 35.5), product("FORK-20", "Gravel Fork", "Frames", 310.0),
+                   product("BELL-05", "City Bell", "Accessories", 6.25), product("PUMP-01", "Hand Pump", "Accessories", 12.0, False)], f)
     return f"{folder}/sales", f"{folder}/products"
 
 
-def test_golden_sample_twice(spark, scratch):
+def test_sample_files_twice(spark, scratch):
     sales, products = _sample_files(scratch)
     audit = warehouse.load_raw_layer_from_files(spark, sales, products, f"{scratch}/layers").first()
-    assert (audit.orders_loaded, audit.products_loaded) == (61, 18)
+    assert (audit.orders_loaded, audit.products_loaded) == (7, 4)
     for _ in range(2):
         rows = [tuple(r) for r in warehouse.run_etl(spark, sales, products, f"{scratch}/layers").collect()]
-        assert rows == [("Wheels", "Road Tire Pro", "2023-10", 107, 5350.0, 31),
-                        ("Brakes", "Light Brake", "2023-10", 45, 3600.0, 15),
-                        ("Accessories", "Aero Helmet 5", "2023-10", 15, 1800.0, 15)]
+        assert rows == [("Frames", "Gravel Fork", "2025-03", 1, 310.0, 1), ("Frames", "Trail Saddle", "2025-04", 4, 142.0, 1),
+                        ("Frames", "Trail Saddle", "2025-03", 3, 106.5, 1), ("Accessories", "City Bell", "2025-03", 10, 62.5, 1)]
 
 
 def test_failed_load_stops_the_transform(spark, scratch):
     sales, products = _sample_files(scratch)
     with open(f"{sales}/sales.csv", "a") as f:
-        f.write("9999,TIRE_R_001,not-a-number,2023-10-05,C1\n")
+        f.write("9999,BELL-05,not-a-number,2025-03-05,C1\n")
     with pytest.raises(Exception):
         warehouse.run_etl(spark, sales, products, f"{scratch}/layers2")
 
