@@ -30,7 +30,7 @@ from quayside.session import new_work_dir
 from quayside.sources.tables import read_table
 
 #: N-grams that the leading parts of two similar sets must share.
-SHARED = 3
+SHARED = 16
 #: N-grams in more than this share of the texts come last in the order.
 COMMON_SHARE = 0.001
 #: N-grams counted at once within a task.
@@ -120,9 +120,10 @@ def group_overlaps(texts: DataFrame, percent: int) -> DataFrame:
     shared.write.parquet(path)
     shared = texts.sparkSession.read.parquet(path)
     matrix = shared.groupBy("gram", F.col("own").alias("group")).agg(
-        F.min("need").alias("least_need"), F.min("n").alias("least"), F.max("n").alias("most"))
+        F.min("need").alias("least_need"), F.min("n").alias("least"), F.max("n").alias("most"),
+        (F.min("doc_id") < F.max("doc_id")).alias("several"))
     met = shared.join(matrix, "gram").where(
-        (F.col("group") >= F.col("own")) & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
+        ((F.col("group") > F.col("own")) | (F.col("group") == F.col("own")) & F.col("several")) & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
     return (met.groupBy("doc_id", "own", "group").agg(F.count("*").alias("held"), F.min(F.least("need", "least_need")).alias("need"))
             .where("held >= need").select("doc_id", "own", "group"))
 
