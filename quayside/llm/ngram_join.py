@@ -35,7 +35,7 @@ SHARED = 16
 COMMON_SHARE = 0.001
 #: N-grams counted at once within a task.
 COUNTED = 4_000_000
-GROUP_TEXTS, BLOCK_TEXTS = 256, 1024
+GROUP_TEXTS, BLOCK_TEXTS = 1024, 4096
 
 
 def ngram_sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
@@ -75,13 +75,17 @@ def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
             yield report()
 
     least = max(2, int(COMMON_SHARE * docs.count()))
-    found = (docs.select("text").mapInArrow(counted, "gram bigint, texts bigint").groupBy("gram").agg(F.sum("texts").alias("texts"))
-             .where(F.col("texts") >= least).select("gram").toArrow().column(0).to_numpy())
+    found = (docs.select("text").mapInArrow(counted, "gram bigint, texts bigint")
+             .groupBy("gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).select("gram").toArrow().column(0).to_numpy())
     return np.sort(found.view(np.uint64))
 
 
 def leading_ngrams(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, low, high, need, grams) per text: set size, a hash of the set, and the n-grams the matrix needs."""
+    """(doc_id, n, low, high, need, begin, grams) per text.
+
+    n is the set's size, low and high are a hash of it, begin is its smallest
+    n-gram by hash, and grams are those that the matrix needs.
+    """
     held = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, words))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +103,15 @@ def leading_ngrams(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 grams.append(one[: len(one) - need + min(SHARED, need)].view(np.int64))
             low, high = (np.array([f(s) for s in sets], np.uint64).view(np.int64)
                          for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mixed(s + np.uint64(1)).sum(dtype=np.uint64)))
+            least = np.array([s[0] if len(s) else 0 for s in sets], np.uint64).view(np.int64)
             offsets = np.concatenate([[0], np.cumsum([len(g) for g in grams])]).astype(np.int32)
             flat = np.concatenate(grams) if grams else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(low), pa.array(high), pa.array(np.minimum(SHARED, needed)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["doc_id", "n", "low", "high", "need", "grams"])
+                [batch.column("doc_id"), pa.array(sizes), pa.array(low), pa.array(high), pa.array(np.minimum(SHARED, needed)), pa.array(least),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], ["doc_id", "n", "low", "high", "need", "begin", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        leading, "doc_id bigint, n bigint, low bigint, high bigint, need bigint, grams array<bigint>")
+        leading, "doc_id bigint, n bigint, low bigint, high bigint, need bigint, begin bigint, grams array<bigint>")
 
 
 def group_overlaps(texts: DataFrame, percent: int) -> DataFrame:
@@ -123,7 +128,8 @@ def group_overlaps(texts: DataFrame, percent: int) -> DataFrame:
         F.min("need").alias("least_need"), F.min("n").alias("least"), F.max("n").alias("most"),
         (F.min("doc_id") < F.max("doc_id")).alias("several"))
     met = shared.join(matrix, "gram").where(
-        ((F.col("group") > F.col("own")) | (F.col("group") == F.col("own")) & F.col("several")) & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
+        ((F.col("group") > F.col("own")) | (F.col("group") == F.col("own")) & F.col("several"))
+        & (100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
     return (met.groupBy("doc_id", "own", "group").agg(F.count("*").alias("held"), F.min(F.least("need", "least_need")).alias("need"))
             .where("held >= need").select("doc_id", "own", "group"))
 
@@ -196,10 +202,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     same = filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("first"))
     classes = filled.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"]).select("doc_id", "first")
     one_each = filled.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    # Similar sets mostly begin with the same n-gram; large groups are cut up by a hash.
-    begin = F.get("grams", F.lit(0))
-    shards = one_each.groupBy(begin.alias("begin")).agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("shards"))
-    grouped = one_each.withColumn("begin", begin).join(shards, "begin").withColumn(
+    # Similar sets mostly have the same smallest n-gram; large groups are cut up by a hash.
+    shards = one_each.groupBy("begin").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("shards"))
+    grouped = one_each.join(shards, "begin").withColumn(
         "own", F.xxhash64("begin", F.pmod(F.xxhash64("doc_id"), "shards"))).select("doc_id", "n", "need", "grams", "own")
     overlaps = new_work_dir(spark, "opened-groups")
     group_overlaps(grouped, percent).write.parquet(overlaps)
