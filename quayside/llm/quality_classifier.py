@@ -124,11 +124,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, quality) of the documents that a model may learn from; labels that disagree are left out."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 3000) -> DataFrame:
+    """(doc_id, text, quality) of documents that a model may learn from; labels that disagree are left out.
+
+    At most ``most`` documents of each label are drawn, by a hash of doc_id, before any
+    text is read, so the drawn ids are few enough to broadcast.
+    """
     agreed = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-              .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most").drop("most"))
-    return docs.select("doc_id", "text").join(agreed, "doc_id").where(~held_out())
+              .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most and doc_id is not null").drop("most").where(~held_out()))
+    good, bad = (agreed.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for q in (1, 0))
+    return docs.select("doc_id", "text").join(F.broadcast(good.union(bad)), "doc_id")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
