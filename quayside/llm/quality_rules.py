@@ -221,7 +221,13 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the base limits or a learned rule rejects; columns unchanged."""
-    _, rules = measured_with_rules(docs, labels)
+    """``docs`` without the rows that the base limits or a learned rule rejects; columns unchanged.
+
+    The rows are saved once together with their statistics, so each text is measured once.
+    """
     [name] = free_names(docs, "statistics")
-    return with_statistics(docs, into=name).where(~base_failed(name) & passes(rules, name)).drop(name)
+    path = new_work_dir(docs.sparkSession, "measured-documents")
+    with_statistics(docs, into=name).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    rules = learn_rules(measured.select("doc_id", name).join(single_labels(labels), "doc_id"), name)
+    return measured.where(~base_failed(name) & passes(rules, name)).drop(name)
