@@ -144,13 +144,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.1) -> DataFrame:
+def keep_good_documents(docs: DataFrame, labelled: DataFrame, least_score: float = 0.1) -> DataFrame:
     """``docs`` without the texts that score below ``least_score``; columns unchanged.
 
+    ``labelled`` (doc_id, text, quality) teaches the model.  It should hold bad texts that
+    earlier steps have taken out of ``docs``; without texts of both labels all stay.
     The threshold is low, so only texts that are surely bad go.  Rows that share a
     doc_id stay or go by their own text.
     """
-    model = fit_quality_model(labelled_texts(docs, labels))
+    model = fit_quality_model(labelled)
     if model is None:
         return docs
     [name] = free_names(docs, "score")

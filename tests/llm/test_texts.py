@@ -55,7 +55,7 @@ def test_rules_and_classifier_tell_bad_texts_apart(spark):
     assert sum((r.chance >= 0.5) == (r.doc_id % 3 > 0) for r in scored) > 0.95 * len(scored)
     none = labels.where("false")
     assert quality_rules.keep_good_documents(docs, none).count() == len(texts)
-    assert quality_classifier.keep_good_documents(docs, none).count() == len(texts)
+    assert quality_classifier.keep_good_documents(docs, quality_classifier.labelled_texts(docs, none)).count() == len(texts)
 
 
 def test_scores_are_defined_for_odd_texts(spark):
