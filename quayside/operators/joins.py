@@ -54,17 +54,17 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     do not depend on how the fact rows are spread.  Each hot key's fact rows
     are split into ``_salts`` buckets by a hash of the whole row, and its
     dimension rows are copied once per bucket; the copies are bounded by
-    ``hot_keys``.  Cold keys take salt 0 and join as usual.
+    ``hot_keys``.  Cold keys take salt 0 and join as usual.  Rows with a NULL
+    key match nothing, so they are spread over all tasks.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = hot if hot is not None else hot_keys(fact, key)
     hot = F.broadcast(hot)
-    fact_cols = fact.columns
-    salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                               .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]),
-                                                 F.col("_salts"))))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isNull(), F.lit(8 * tasks)).otherwise(F.coalesce("_salts", F.lit(1)))
+    salted_fact = (fact.join(hot, key, "left").withColumn("_salt", F.pmod(row_hash, salts).cast("int"))
                    .drop("_salts"))
     salted_dim = (dim.join(hot, key, "left")
                   .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))

@@ -10,15 +10,17 @@ from quayside.functions.columns import clean_order_status
 ORDER_KEY = "order_id"
 
 
-def distinct_lines_by_order(order_lines: DataFrame) -> DataFrame:
-    """Exact repeated order lines taken once, hash-partitioned by ``order_id``.
+def distinct_lines_by_order(order_lines: DataFrame, *columns: str) -> DataFrame:
+    """Repeated order lines taken once, hash-partitioned by ``order_id``.
 
+    A line is identified by its order and item, so only these and the named
+    ``columns`` are read and shuffled.
     Deduplicating on every column needs rows clustered by all columns, which
     hash partitioning on ``order_id`` already provides.  So one shuffle serves
     both the deduplication and any later aggregation by order (or by any key
     set that contains ``order_id``), instead of one shuffle for each.
     """
-    return order_lines.repartition(ORDER_KEY).dropDuplicates()
+    return order_lines.select(ORDER_KEY, "item_id", *columns).repartition(ORDER_KEY).dropDuplicates()
 
 
 def clean_orders(order_lines: DataFrame) -> DataFrame:

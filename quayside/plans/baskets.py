@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import cents, month_label, sum_cents
-from quayside.operators.joins import salted_join
 from quayside.operators.lines import distinct_lines_by_order
 from quayside.operators.ranking import top_k_per_group
 from quayside.sources.tables import read_table
@@ -29,7 +28,7 @@ def values_per_order(order_lines: DataFrame) -> DataFrame:
     ``consistent`` holds when the largest non-NULL total is within one cent of
     the item sum; a NULL or negated total on the last line makes it false.
     """
-    per_order = (distinct_lines_by_order(order_lines).groupBy("order_id")
+    per_order = (distinct_lines_by_order(order_lines, "customer_id", "ds", "customer_segment", "item_price", "total").groupBy("order_id")
                  .agg(F.max("customer_id").alias("customer_id"), F.max("ds").alias("ds"),
                       F.max("customer_segment").alias("segment"),
                       F.count_distinct("item_id").alias("lines"),
@@ -50,7 +49,7 @@ def daily_true_gross(values: DataFrame) -> DataFrame:
 
 def item_sales(order_lines: DataFrame) -> DataFrame:
     """Per (ds, item_id): item name, distinct orders holding the item, revenue from item prices."""
-    return (distinct_lines_by_order(order_lines).groupBy("ds", "item_id")
+    return (distinct_lines_by_order(order_lines, "ds", "item_name", "item_price").groupBy("ds", "item_id")
             .agg(F.max("item_name").alias("item_name"), F.count_distinct("order_id").alias("orders"),
                  F.sum(cents("item_price")).alias("_cents"))
             .select("ds", "item_id", "item_name", "orders", (F.col("_cents") / F.lit(100.0)).alias("revenue")))
@@ -78,7 +77,7 @@ def pair_counts(order_lines: DataFrame) -> DataFrame:
 
 def known_customer_values(order_lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Per dimension customer: segment, true order value and distinct orders."""
-    per_customer = (distinct_lines_by_order(order_lines).where(F.col("customer_id").isNotNull())
+    per_customer = (distinct_lines_by_order(order_lines, "customer_id", "item_price").where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id", "order_id").agg(F.sum(cents("item_price")).alias("_cents"))
                     .groupBy("customer_id")
                     .agg(F.sum("_cents").alias("_cents"), F.count(F.lit(1)).alias("orders")))
@@ -94,17 +93,18 @@ def top_customers(values: DataFrame, k: int = 10) -> DataFrame:
 def region_monthly(order_lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Per (region, month): distinct buyers, distinct orders and item revenue of known customers.
 
-    Lines are reduced to one row per (customer, month, order) first.  That is
-    still skewed towards busy customers, so the dimension join is salted.
+    An order belongs to one customer.  Lines are reduced to one row per customer and
+    month before the join, so a busy customer weighs no more there than any other.
     """
-    per_order = (distinct_lines_by_order(order_lines).where(F.col("customer_id").isNotNull())
+    per_month = (distinct_lines_by_order(order_lines, "customer_id", "ds", "item_price").where(F.col("customer_id").isNotNull())
                  .groupBy("customer_id", month_label("ds").alias("month"), "order_id")
-                 .agg(F.sum(cents("item_price")).alias("_cents")))
-    regions = dim.select("customer_id", "region")
-    joined = salted_join(per_order, regions, "customer_id", "inner")
-    return (joined.groupBy("region", "month")
-            .agg(F.count_distinct("customer_id").alias("customers"), F.count_distinct("order_id").alias("orders"),
-                 sum_cents("_cents").alias("revenue")))
+                 .agg(F.sum(cents("item_price")).alias("_cents"))
+                 .groupBy("customer_id", "month").agg(F.count("order_id").alias("_orders"), F.sum("_cents").alias("_cents")))
+    # A customer listed several times under one region is one buyer, whose lines join each listing.
+    regions = dim.groupBy("customer_id", "region").agg(F.count("*").alias("_listed"))
+    return (per_month.join(regions, "customer_id").groupBy("region", "month")
+            .agg(F.count("*").alias("customers"), F.sum("_orders").alias("orders"),
+                 (F.sum(F.col("_cents") * F.col("_listed")) / F.lit(100.0)).alias("revenue")))
 
 
 def approx_distinct_customers(order_lines: DataFrame, relative_error: float = 0.01) -> DataFrame:

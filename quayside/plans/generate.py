@@ -2,9 +2,9 @@
 
 Every random draw is ``xxhash64(seed, tag, keys...)`` of the row's own keys,
 so the output depends only on the seed and the parameters, never on how
-Spark partitions the work, and no row is produced on the driver.  Days come
-from ``spark.range``, orders from exploding a per-day count, and lines from a
-per-order shuffle of the fixed item catalog held in an array (at most 15
+Spark partitions the work, and no row is produced on the driver.  Orders come
+from one ``spark.range`` over all days, so a large day is split over tasks, and
+lines from a per-order shuffle of the fixed item catalog held in an array (at most 15
 entries), so running totals are computed inside the row without a shuffle.
 """
 
@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.calendar import as_date, date_spine
+from quayside.operators.calendar import as_date
 from quayside.session import new_work_dir, table_path
 from quayside.sinks.files import write_parquet
 from quayside.sources.schemas import DIM_CUSTOMER
@@ -86,11 +86,10 @@ def generate_lines(spark: SparkSession, dim: DataFrame, start: str | dt.date, en
         bounds = dim.agg(F.min("customer_id"), F.max("customer_id")).first()
         customer_range = (bounds[0], bounds[1]) if bounds[0] is not None else DEFAULT_CUSTOMER_RANGE
 
-    per_day = date_spine(spark, first, last).select(
-        "ds", F.datediff("ds", F.lit(first)).cast("long").alias("day"),
-        _uniform(seed, "orders", low_orders, high_orders, F.col("ds")).alias("n_orders"))
-    orders = (per_day.select("ds", "day", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_orders") - 1)).alias("k"))
-              .select("ds", (F.col("day") * F.lit(high_orders) + F.col("k")).alias("key")))
+    # Each day has room for the most orders; those beyond the day's own number are left out.
+    orders = (spark.range(days * high_orders)
+              .select(F.date_add(F.lit(first), F.floor(F.col("id") / high_orders).cast("int")).alias("ds"), F.col("id").alias("key"))
+              .where(F.col("key") % high_orders < _uniform(seed, "orders", low_orders, high_orders, F.col("ds"))))
     key = F.col("key")
     orders = orders.select(
         "ds", "key",
@@ -112,11 +111,9 @@ def generate_lines(spark: SparkSession, dim: DataFrame, start: str | dt.date, en
         it["item_id"].alias("item_id"), it["item_name"].alias("item_name"), it["cents"].alias("cents"),
         F.aggregate(F.slice(chosen, 1, i + 1), F.lit(0).cast("long"), lambda acc, x: acc + x["cents"])
         .alias("total_cents")))
-    exploded = orders.select("*", F.inline(lines))
-
     segments = dim.select("customer_id", F.col("segment").alias("_dim_segment"), F.lit(True).alias("_found"))
-    joined = exploded.join(segments, "customer_id", "left")
-    return joined.select(
+    joined = orders.join(segments, "customer_id", "left")  # per order, before its lines are made
+    return joined.select("*", F.inline(lines)).select(
         "order_id", "customer_id", "customer_name",
         F.when(F.col("_found"), F.col("_dim_segment")).otherwise(F.col("drawn_segment")).alias("customer_segment"),
         "order_status", "item_id", "item_name",

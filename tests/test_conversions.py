@@ -21,7 +21,7 @@ def _awkward_lines(spark):
 def test_csv_to_parquet_round_trip(spark, scratch):
     lines = _awkward_lines(spark)
     write_csv(lines.union(lines.limit(2)).repartition(3), f"{scratch}/csv")
-    back = conversions.csv_to_parquet(spark, f"{scratch}/csv/*.csv", f"{scratch}/pq")
+    back = conversions.csv_to_parquet(spark, f"{scratch}/csv/*.csv", f"{scratch}/pq", multiline=True)
     assert back.columns == ORDER_LINES.fieldNames() + ["Year"]
     assert back.drop("Year").exceptAll(lines.union(lines.limit(2))).count() == 0
     assert lines.union(lines.limit(2)).exceptAll(back.drop("Year")).count() == 0

@@ -62,3 +62,18 @@ def test_bounded_broadcast_checks_the_size(spark):
         assert with_small.count() == 10 and with_large.count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_without_a_key_are_spread_over_tasks(spark):
+    facts = spark.range(2000).select(F.col("id").alias("row"), F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"))
+    dim = spark.range(100).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = (salted_join(facts, dim, "k", "left").where(F.col("k").isNull())
+                 .groupBy(F.spark_partition_id().alias("task")).count().collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(t["count"] for t in tasks) == 1000
+    assert len(tasks) >= 2 and max(t["count"] for t in tasks) < 600
