@@ -54,10 +54,6 @@ def month_label(d: str | Column) -> Column:
     return F.date_format(col(d), "yyyy-MM")
 
 
-def month_start(d: str | Column) -> Column:
-    return F.trunc(col(d), "month")
-
-
 def cents(c: str | Column) -> Column:
     """A money amount as whole cents (BIGINT), for exact summation."""
     return F.round(col(c) * F.lit(100)).cast("long")
@@ -78,11 +74,6 @@ def sum_cents(c: str | Column) -> Column:
     return F.sum(col(c)) / F.lit(100.0)
 
 
-def mean_money(c: str | Column) -> Column:
-    """Mean of the non-NULL values of a cent-valued money column; NULL if there are none."""
-    return sum_money(c) / F.count(col(c))
-
-
 def snake_case(header: str) -> str:
     """Normalise a column header: trim, lower-case, runs of other characters to '_'.
 

@@ -1,7 +1,6 @@
 """Joins that stay balanced when the data is skewed.
 
-``bounded_broadcast`` broadcasts a side only after checking that it holds at
-most a given number of rows.  ``salted_join`` splits hot keys of a large
+``salted_join`` splits hot keys of a large
 input over several tasks: it is meant for row-level lookups where the rows
 themselves must be kept, so aggregating before the join is not possible.
 Where a job only needs aggregates, it aggregates first instead, which needs
@@ -14,20 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and joined with a shuffle; adaptive
-    execution may still broadcast them if their runtime size is small.
-    """
-    return F.broadcast(df) if fits_in(df, max_rows) else df
-
-
 def hot_keys(df: DataFrame, key: str, share_per_task: float | None = None) -> DataFrame:
     """Keys of ``df`` holding more rows than one task should take, with a salt count.
 

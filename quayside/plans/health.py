@@ -132,6 +132,12 @@ def life_expectancy_clean_from_csv(spark: SparkSession, csv_path: str) -> DataFr
     return clean_panel(read_panel_csv(spark, csv_path))
 
 
+def life_expectancy_etl(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+    """Raw panel CSV files to validated, published figures per country."""
+    staging = f"{new_work_dir(spark, 'life_expectancy_etl')}/staging"
+    return publish_by_country(life_expectancy_clean_from_csv(spark, csv_path), output_dir, staging)
+
+
 def check_life_expectancy_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule-violation counts on the raw panel: life expectancy, year and status."""
     return raw_rule_counts(_panel(spark, source_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.columns import cents, sum_cents
 from quayside.operators.calendar import as_date
+from quayside.plans.orders import daily_status_totals
 from quayside.session import new_work_dir
 from quayside.sinks.files import write_parquet
 from quayside.sinks.state import MarkerStore
@@ -36,11 +37,6 @@ CHECKED_IN_MARKER = "2025-10-31"
 REPLAY_START_MARKER = "2025-05-31"
 
 
-def status_totals(lines: DataFrame) -> DataFrame:
-    return (lines.groupBy("ds", "order_status")
-            .agg(F.count(F.lit(1)).alias("orders"), sum_cents(cents("total")).alias("gross")))
-
-
 def newest_day_after(lines: DataFrame, marker: dt.date) -> dt.date | None:
     """Newest ds later than ``marker``, or None.  The filter lets Parquet skip old row groups."""
     return lines.where(F.col("ds") > F.lit(marker)).agg(F.max("ds")).first()[0]
@@ -60,7 +56,7 @@ def write_delta(lines: DataFrame, output_dir: str, marker: dt.date) -> dt.date |
     if newest is None:
         return None
     window = lines.where((F.col("ds") > F.lit(marker)) & (F.col("ds") <= F.lit(newest)))
-    write_parquet(status_totals(window), output_dir)
+    write_parquet(daily_status_totals(window), output_dir)
     return newest
 
 
@@ -76,24 +72,19 @@ def read_delta(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, output_dir, DELTA_SCHEMA).select(*DELTA_SCHEMA.fieldNames())
 
 
-def arrival_markers(lines: DataFrame, start_marker: str | dt.date) -> DataFrame:
-    """Per arrival date A: the marker in force when the run for A starts.
+def arrival_totals(lines: DataFrame, start_marker: str | dt.date) -> DataFrame:
+    """Lines and cents per (arrival, ds, order_status), with the marker in force when the run for that arrival day starts.
 
-    That is the newest ds among lines arriving before A (or the start marker).
-    The table has one row per arrival date, a few thousand at most, so the
-    running maximum over it runs in one task and the result is broadcast.
+    The marker is the newest ds among lines arriving before that day (or the start
+    marker).  The lines are read and grouped once; the running maximum then goes in
+    one task over a table whose size the calendar bounds.  Lines without an arrival
+    time were never seen by a run.
     """
     start = F.lit(as_date(start_marker))
-    per_day = (lines.groupBy(F.to_date("arrived_at").alias("arrival"))
-               .agg(F.max("ds").alias("_day_max")))
-    before = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.select("arrival", F.greatest(F.coalesce(F.max("_day_max").over(before), start), start)
-                          .alias("marker"))
-
-
-def _with_markers(lines: DataFrame, start_marker: str | dt.date) -> DataFrame:
-    markers = F.broadcast(arrival_markers(lines, start_marker))
-    return lines.withColumn("arrival", F.to_date("arrived_at")).join(markers, "arrival")
+    totals = (lines.where(F.col("arrived_at").isNotNull()).groupBy(F.to_date("arrived_at").alias("arrival"), "ds", "order_status")
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum(cents("total")).alias("gross_cents")))
+    before = Window.orderBy(F.unix_date("arrival")).rangeBetween(Window.unboundedPreceding, -1)
+    return totals.withColumn("marker", F.greatest(F.max("ds").over(before), start))
 
 
 def catch_up(lines: DataFrame, start_marker: str | dt.date = REPLAY_START_MARKER) -> DataFrame:
@@ -105,16 +96,15 @@ def catch_up(lines: DataFrame, start_marker: str | dt.date = REPLAY_START_MARKER
     published by run A itself: the line is visible at A and its own ds is at
     most A's newest day.  Lines with ds on or before that marker are missed.
     """
-    published = _with_markers(lines, start_marker).where(F.col("ds") > F.col("marker"))
-    return (published.groupBy(F.col("arrival").alias("run_day"), "ds", "order_status")
-            .agg(F.count(F.lit(1)).alias("orders"), sum_cents(cents("total")).alias("gross")))
+    published = arrival_totals(lines, start_marker).where(F.col("ds") > F.col("marker"))
+    return published.select(F.col("arrival").alias("run_day"), "ds", "order_status", "orders",
+                            (F.col("gross_cents") / F.lit(100.0)).alias("gross"))
 
 
 def missed_late_rows(lines: DataFrame, start_marker: str | dt.date = REPLAY_START_MARKER) -> DataFrame:
     """Per ds: lines (and their summed totals) that the daily replay never publishes."""
-    missed = _with_markers(lines, start_marker).where(F.col("ds") <= F.col("marker"))
-    return (missed.groupBy("ds")
-            .agg(F.count(F.lit(1)).alias("lines"), sum_cents(cents("total")).alias("gross")))
+    missed = arrival_totals(lines, start_marker).where(F.col("ds") <= F.col("marker"))
+    return missed.groupBy("ds").agg(F.sum("orders").alias("lines"), sum_cents("gross_cents").alias("gross"))
 
 
 # ---------------------------------------------------------------- runners
@@ -174,7 +164,7 @@ def incremental_catch_up(spark: SparkSession, source_dir: str, start_marker: str
     """Replay one run per arrival day in a single pass; keep each run's delta under ``run_day=<day>``.
 
     The marker each run starts from is the one the previous runs left (see
-    ``arrival_markers``); the marker after the last run is saved in the
+    ``arrival_totals``); the marker after the last run is saved in the
     work folder's state, as a final run would have saved it.
     """
     work = work_dir or new_work_dir(spark, "incremental_catch_up")

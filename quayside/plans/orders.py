@@ -91,6 +91,16 @@ def publish_monthly(order_lines: DataFrame, output_dir: str, staging_dir: str) -
     return spark.read.parquet(output_dir).select("ds", "order_status", "orders", "gross")
 
 
+def republish_month(order_lines: DataFrame, month: str, output_dir: str, staging_dir: str) -> DataFrame:
+    """Publish one month ('YYYY-MM') of the lines again; other published months stay as they are.
+
+    The month is a range of ``ds``, which Parquet uses to skip other days.  Returns all
+    published months.
+    """
+    first = F.lit(as_date(f"{month}-01"))
+    return publish_monthly(order_lines.where((F.col("ds") >= first) & (F.col("ds") < F.add_months(first, 1))), output_dir, staging_dir)
+
+
 def customer_daily(order_lines: DataFrame) -> DataFrame:
     """Per (customer_id, ds): raw line count, summed and mean running total."""
     return (order_lines.groupBy("customer_id", "ds")

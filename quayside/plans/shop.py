@@ -8,7 +8,7 @@ at most one row per customer and key, whatever the skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import (CLEAN_SHOP_STATUSES, cents, is_one_of, month_label,
@@ -122,6 +122,30 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
                           .otherwise(F.lit("unknown_customer")).alias("reason"))
 
 
+def _item_part(part: Column) -> Column:
+    """(item, quantity) of a text like 'Item 7 x2', white space around it ignored; NULL for any other text."""
+    text = F.regexp_replace(part, r"(?U)^\s+|\s+$", "")
+    item, quantity = (F.regexp_extract(text, "^Item ([0-9]+) x([0-9]+)$", group).try_cast("bigint") for group in (1, 2))
+    return F.when(item.isNotNull() & quantity.isNotNull(), F.struct(item.alias("item"), quantity.alias("quantity")))
+
+
+def with_item_parts(orders: DataFrame) -> DataFrame:
+    """Delivered orders with ``parts``, the items their text names; a part that cannot be read is NULL."""
+    return orders.where(F.col("status") == DELIVERED).withColumn("parts", F.transform(F.split("item_details", ";"), _item_part))
+
+
+def item_sales(delivered: DataFrame) -> DataFrame:
+    """Units and orders per (item, order_month), from the readable parts of ``with_item_parts``.
+
+    An order that names an item twice adds both quantities but counts once.
+    """
+    read = delivered.select(month_label("order_date").alias("order_month"), F.filter("parts", lambda p: p.isNotNull()).alias("parts"))
+    parts = read.select("order_month", F.col("parts.item").alias("items"), F.posexplode("parts").alias("at", "part"))
+    first = F.array_position("items", F.col("part.item")) == F.col("at") + 1
+    return (parts.groupBy(F.col("part.item").alias("item"), "order_month")
+            .agg(F.sum("part.quantity").alias("units"), F.count_if(first).alias("orders")))
+
+
 def dedup_orders(orders: DataFrame) -> DataFrame:
     """Each distinct order row once (NULL equal to NULL), columns unchanged."""
     return orders.distinct()
@@ -193,6 +217,20 @@ def shop_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_orders(*_shop(spark, source_dir))
 
 
+def shop_item_sales(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Delivered units and orders per item and month; orders with unreadable item text are also written apart."""
+    out = output_dir or new_work_dir(spark, "shop_item_sales")
+    delivered = with_item_parts(read_table(spark, source_dir, "shop_orders"))
+    unreadable = F.col("parts").isNull() | F.exists("parts", lambda p: p.isNull())
+    write_parquet(delivered.where(unreadable).drop("parts"), f"{out}/unreadable")
+    return item_sales(delivered)
+
+
+def shop_top_segments_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three segments with the highest delivered value in each country, written in Spark SQL."""
+    return top_segments_in_sql(*_shop(spark, source_dir))
+
+
 def shop_dedup_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the deduplicated shop orders as a Parquet table and read it back."""
     out = output_dir or new_work_dir(spark, "shop_dedup_orders")
@@ -263,3 +301,12 @@ WHERE o.customer_id IS NULL
 """
 
 DEDUP_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders"
+
+ITEM_SALES_SQL = r"""
+WITH o AS (SELECT ROW_NUMBER() OVER () AS id, strftime(order_date, '%Y-%m') AS order_month, item_details
+           FROM shop_orders WHERE status = 'delivered'),
+p AS (SELECT id, order_month, UNNEST(string_split(item_details, ';')) AS part FROM o),
+r AS (SELECT id, order_month, regexp_extract(part, '^\s*Item ([0-9]+) x([0-9]+)\s*$', ['item', 'quantity']) AS r FROM p)
+SELECT CAST(r.item AS BIGINT) AS item, order_month, SUM(CAST(r.quantity AS BIGINT)) AS units, COUNT(DISTINCT id) AS orders
+FROM r WHERE r.item <> '' GROUP BY ALL
+"""

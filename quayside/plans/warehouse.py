@@ -4,9 +4,8 @@ Sales arrive as CSV and the product list as a JSON array.  The load step
 stores both unchanged in a raw layer (plus a product table with renamed
 columns) and audits the counts; the transform step joins sales to products
 and publishes monthly revenue per category and product name to an
-analytical layer.  The product list is small and of fixed size, so joins
-broadcast it after checking its row count; sales are never shuffled before
-they are aggregated.
+analytical layer.  The product list is small, so Spark broadcasts it by its size
+in bytes and sales are not shuffled before they are aggregated.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import cents, month_label
-from quayside.operators.joins import bounded_broadcast
 from quayside.operators.ranking import top_k_per_group
 from quayside.session import new_work_dir
 from quayside.sinks.catalog import ensure_layer, replace_table
@@ -26,8 +24,6 @@ from quayside.sources.tables import read_table
 
 RAW_LAYER = "raw_layer"
 ANALYTICAL_LAYER = "analytical_layer"
-# The product list is expected to stay far below this many rows.
-MAX_BROADCAST_PRODUCTS = 1_000_000
 
 REVENUE_COLUMNS = ["product_category", "product_name", "sales_month", "total_units_sold",
                    "total_revenue_usd", "distinct_customers"]
@@ -77,7 +73,7 @@ def revenue_by_category(sales: DataFrame, products_flat: DataFrame) -> DataFrame
     twice counts twice); only active products count.  Names, not SKUs, are
     grouped, so SKUs sharing a name merge into one row.
     """
-    active = bounded_broadcast(products_flat.where(F.col("is_active")), MAX_BROADCAST_PRODUCTS)
+    active = products_flat.where(F.col("is_active"))
     return (sales.join(active, "product_sku")
             .groupBy("product_category", "product_name", month_label("sale_date").alias("sales_month"))
             .agg(F.sum("quantity").alias("total_units_sold"),
@@ -115,7 +111,7 @@ def dropped_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     Reasons: unknown_sku (no exact SKU match), inactive, activity_unknown.
     """
-    states = bounded_broadcast(products.select("sku", "is_active").distinct(), MAX_BROADCAST_PRODUCTS)
+    states = products.select("sku", "is_active").distinct()
     reason = (F.when(F.col("sku").isNull(), F.lit("unknown_sku"))
               .when(~F.col("is_active"), F.lit("inactive"))
               .when(F.col("is_active").isNull(), F.lit("activity_unknown")))
@@ -128,8 +124,7 @@ def dropped_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_monthly(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per (customer_id, month): sales rows, units, revenue and distinct SKUs of active products."""
-    active = bounded_broadcast(products.where(F.col("is_active")).select(
-        F.col("sku").alias("product_sku"), "unit_price").distinct(), MAX_BROADCAST_PRODUCTS)
+    active = products.where(F.col("is_active")).select(F.col("sku").alias("product_sku"), "unit_price").distinct()
     return (sales.where(F.col("customer_id").isNotNull()).join(active, "product_sku")
             .groupBy("customer_id", month_label("sale_date").alias("sales_month"))
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),

@@ -10,8 +10,16 @@ from quayside.session import table_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet`` (a file, or a folder of part files)."""
-    return spark.read.parquet(table_path(folder, name))
+    """Scan ``<folder>/<name>.parquet`` (a file, or a folder of part files).
+
+    Where there is none, the daily files ``<folder>/<name>_<date>.parquet`` are read as one table.
+    """
+    try:
+        return spark.read.parquet(table_path(folder, name))
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.read.parquet(table_path(folder, f"{name}_[0-9]*"))
 
 
 def is_missing_path(error: AnalysisException) -> bool:

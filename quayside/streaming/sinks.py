@@ -20,14 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.operators.joins import bounded_broadcast
 from quayside.sinks.files import write_parquet
 from quayside.sources.tables import read_parquet_or_empty
 
 BATCH = "batch_id"
 THROUGH = "through_batch"
-# Keys changed since the last snapshot are broadcast up to this many.
-MAX_BROADCAST_CHANGED_KEYS = 2_000_000
 
 
 class UpdateLog:
@@ -102,8 +99,8 @@ class UpdateLog:
 
         The snapshot already holds one row per key, so only the later batches
         are aggregated; snapshot rows whose key changed since are dropped by a
-        NULL-safe anti join on the changed keys (broadcast when their number
-        is bounded), and the snapshot itself is never shuffled.
+        NULL-safe anti join on the changed keys, which adaptive execution
+        broadcasts while they are small.
         """
         base = self.latest_snapshot(spark)
         updates = self.log(spark)
@@ -116,8 +113,7 @@ class UpdateLog:
             return newest
         snapshot = (read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
                     .where(F.col(THROUGH) == F.lit(base)).select(*self.schema.fieldNames()))
-        changed = bounded_broadcast(newest.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys]),
-                                    MAX_BROADCAST_CHANGED_KEYS)
+        changed = newest.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys])
         same_key = [snapshot[k].eqNullSafe(changed[f"_changed_{k}"]) for k in self.keys]
         return snapshot.join(changed, same_key, "left_anti").unionByName(newest)
 

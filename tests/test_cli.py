@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from quayside.__main__ import discover_jobs, main
+import pytest
+
+from quayside.__main__ import discover_jobs, job_settings, main
 
 
 def test_every_plan_runner_is_a_job():
@@ -13,6 +15,21 @@ def test_every_plan_runner_is_a_job():
     assert "values_per_order" not in jobs  # a DataFrame transformation, not a job
 
 
+def test_runs_share_their_progress_in_a_lasting_folder(spark, sf_dir, scratch):
+    run = ["incremental_publish", sf_dir, "--set", f"work_dir={scratch}/work", "--output"]
+    assert main([*run, f"{scratch}/first"]) == 0 and main([*run, f"{scratch}/second"]) == 0
+    assert spark.read.parquet(f"{scratch}/first").count() > 0
+    assert spark.read.parquet(f"{scratch}/second").count() == 0
+
+
+def test_settings_are_checked(capsys):
+    jobs = discover_jobs()
+    assert job_settings(jobs["csv_to_parquet"], ["output_dir=/x", "multiline=true"]) == {"output_dir": "/x", "multiline": True}
+    for wrong in ([], ["output_dir=/x", "multiline=perhaps"], ["output_dir=/x", "other=1"]):
+        with pytest.raises(ValueError):
+            job_settings(jobs["csv_to_parquet"], wrong)
+
+
 def test_runs_a_job_and_writes_its_rows(spark, sf_dir, scratch):
     assert main(["shop_top_segments", sf_dir, "--output", f"{scratch}/top"]) == 0
     written = spark.read.parquet(f"{scratch}/top")
