@@ -34,16 +34,19 @@ def detect_types(texts: DataFrame) -> DataFrame:
     NULL and empty text are missing.  The type is the first that every filled value
     fits, else (and without filled values) string.
     """
-    found = []
-    for position, name in enumerate(texts.columns, 1):
-        value = F.col(f"`{name}`")
-        filled = F.count_if(F.length(value) > 0)
-        kind = F.lit("string")
-        for type_name, fits in reversed(type_tests(value).items()):
-            kind = F.when((filled > 0) & (F.count_if(fits) == filled), F.lit(type_name)).otherwise(kind)
-        found.append(F.struct(F.lit(name).alias("column_name"), F.lit(position).alias("position"), kind.alias("detected_type"),
-                              filled.alias("filled"), (F.count(F.lit(1)) - filled).alias("missing")))
-    return texts.agg(F.array(*found).alias("found")).select(F.inline("found"))
+    columns = texts.sparkSession.createDataFrame(list(enumerate(texts.columns)), "at int, column_name string")
+    value = F.col("value")
+    cells = texts.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in texts.columns])).alias("at", "value"))
+    tests = type_tests(value)
+    counts = cells.groupBy("at").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.length(value) > 0).alias("filled"),
+                                     *[F.count_if(fits).alias(name) for name, fits in tests.items()])
+    kind = F.lit("string")
+    for name in reversed(tests):
+        kind = F.when((F.col("filled") > 0) & (F.col(name) == F.col("filled")), F.lit(name)).otherwise(kind)
+    filled = F.coalesce("filled", F.lit(0))
+    return columns.join(counts, "at", "left").select(
+        "column_name", (F.col("at") + 1).alias("position"), kind.alias("detected_type"), filled.alias("filled"),
+        (F.coalesce("rows", F.lit(0)) - filled).alias("missing")).orderBy("position")
 
 
 def load_untyped_csv(spark: SparkSession, csv_path: str, table: str, root: str, multiline: bool = False) -> DataFrame:
