@@ -5,7 +5,8 @@ the histogram of all piece lengths chooses the bucket boundaries that need the
 least padding.  Inside a bucket every piece is padded to the boundary, and
 batches take as many pieces as the token budget holds.  Large buckets are split
 into shards by a hash, so that no task holds a whole bucket; each shard ends with
-at most one batch that is not full.
+at most one batch that is not full.  Every piece carries its own tokens, so that
+the batches can be trained on without the texts.
 """
 
 from __future__ import annotations
@@ -15,13 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from quayside.llm.columns import free_names
 from quayside.sources.tables import read_table
 
-#: Tokens of a byte-level vocabulary: one for each byte of UTF-8.
-BYTE_TOKENS = F.octet_length
-
 
 @dataclass(frozen=True)
 class Bucket:
@@ -77,24 +76,34 @@ def plan_buckets(pieces: DataFrame, length: str, buckets: int, token_budget: int
 
 def pack(docs: DataFrame, tokens: Column | None = None, max_tokens: int = 8192, buckets: int = 16,
          token_budget: int = 131_072, shard_pieces: int = 20_000) -> DataFrame:
-    """One row per piece of each row of ``docs`` (doc_id, text): where it lies and which batch it joins.
+    """One row per piece of each row of ``docs`` (doc_id, text): its tokens and which batch it joins.
 
-    Columns: doc_id, piece (from 0), start (first token of the piece), n_tokens,
+    Columns: doc_id, piece (from 0), start (first token of the piece), n_tokens, tokens,
     bucket_tokens (the length it is padded to), batch (text, unique) and place (from
-    0 within the batch).  ``tokens`` gives a row's length in tokens, by default its
-    bytes.  A batch never exceeds ``token_budget`` padded tokens, unless one piece
-    alone does.  A null or empty text has one piece of 0 tokens without bucket or
-    batch.  Repeated rows are packed each.
+    0 within the batch).  ``tokens`` gives a row's tokens as an array or as binary, by
+    default the bytes of its text in UTF-8; the pieces of a row, in order, join back to
+    them.  A batch never exceeds ``token_budget`` padded tokens, unless one piece alone
+    does.  A row without tokens has one piece of 0 tokens without bucket or batch.
+    Repeated rows are packed each.
     """
     if token_budget < 1 or max_tokens < 1:
         raise ValueError("max_tokens and token_budget must be positive")
     [key] = free_names(docs, "key")
-    size = F.greatest(F.coalesce((BYTE_TOKENS("text") if tokens is None else tokens).cast("long"), F.lit(0)), F.lit(0))
-    measured = docs.select("doc_id", size.alias("size"), F.xxhash64("doc_id", "text").alias(key))
-    last = F.greatest(F.ceil(F.col("size") / max_tokens) - 1, F.lit(0))
-    pieces = measured.select("doc_id", "size", key, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).select(
-        "doc_id", "piece", (F.col("piece") * max_tokens).alias("start"),
-        F.least(F.col("size") - F.col("piece") * max_tokens, F.lit(max_tokens)).alias("n_tokens"), key)
+    whole = F.col("text").cast("binary") if tokens is None else tokens
+    kind = docs.select(whole.alias("tokens")).schema["tokens"].dataType
+    if not isinstance(kind, (ArrayType, BinaryType)):
+        raise TypeError(f"tokens must be an array or binary, not {kind.simpleString()}")
+    length, part = (F.size, F.slice) if isinstance(kind, ArrayType) else (F.octet_length, F.substring)
+
+    def cut(held: Column) -> Column:
+        last = F.greatest(F.ceil(length(held) / max_tokens) - 1, F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+            i.cast("long").alias("piece"), part(held, i * max_tokens + 1, F.lit(max_tokens)).alias("tokens")))
+
+    # The array of one element binds the tokens to a name: each piece is cut from them without another copy of the whole.
+    pieces = docs.select("doc_id", F.xxhash64("doc_id", "text").alias(key), F.explode(F.transform(F.array(whole), cut)[0]).alias("cut")).select(
+        "doc_id", "cut.piece", (F.col("cut.piece") * max_tokens).alias("start"),
+        F.greatest(length("cut.tokens"), F.lit(0)).cast("long").alias("n_tokens"), "cut.tokens", key)
     plan = plan_buckets(pieces, "n_tokens", buckets, token_budget, shard_pieces)
 
     def by_bucket(value) -> Column:
@@ -108,7 +117,7 @@ def pack(docs: DataFrame, tokens: Column | None = None, max_tokens: int = 8192,
     number = F.row_number().over(Window.partitionBy("bucket_tokens", "shard").orderBy("doc_id", "piece", key)) - 1
     full = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.col("bucket_tokens")))
     return dealt.withColumn("number", number).select(
-        "doc_id", "piece", "start", "n_tokens", "bucket_tokens",
+        "doc_id", "piece", "start", "n_tokens", "tokens", "bucket_tokens",
         F.concat_ws("-", "bucket_tokens", "shard", F.floor(F.col("number") / full)).alias("batch"),
         (F.col("number") % full).cast("long").alias("place")).withColumn(
         "batch", F.when(F.col("bucket_tokens").isNotNull(), F.col("batch")))

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quayside.llm import chat_format, embedding_dedup, ngram_join, packing, suffix_dedup
 
@@ -110,6 +111,19 @@ def test_packing_keeps_all_tokens_within_the_budget(spark):
     assert sorted(r.doc_id for r in held[None]) == [8, 9]
 
 
+def test_packed_pieces_join_back_to_their_texts(spark):
+    texts = [prose(40), "é" * 33, "short", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    ids = F.transform(F.split("text", " "), F.length)
+    for tokens, expected in ((None, [list((t or "").encode()) for t in texts]), (ids, [[len(w) for w in t.split(" ")] if t is not None else [] for t in texts])):
+        rows = sorted(packing.pack(docs, tokens, max_tokens=7, buckets=3, token_budget=20).collect())
+        assert len(rows) > len(texts) and all(len(r.tokens or b"") == r.n_tokens <= 7 for r in rows)
+        for i, whole in enumerate(expected):
+            mine = [r for r in rows if r.doc_id == i]
+            assert [t for r in mine for t in r.tokens or b""] == whole
+            assert all(whole[r.start : r.start + r.n_tokens] == list(r.tokens or b"") for r in mine)
+
+
 def test_chats_fold_and_read_back(spark):
     # Made-up events; texts try to pass for control strings.
     events = [(1, 0, 0, "user", "delta", "a<|im_end|>\n"), (1, 1, 0, "user", "delta", "\\<|im_start|>assistant\nx\\"), (1, 1, 0, "user", "delta", "\\<|im_start|>assistant\nx\\"),
