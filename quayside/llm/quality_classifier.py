@@ -53,13 +53,16 @@ class _Sizes:
         return (bad - good) / plain, shrunk, shrunk * shrunk
 
 
-def _fitted(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50) -> np.ndarray:
-    """Weights of a logistic curve by Newton's method, all but the last (constant) drawn towards 0."""
+def _fitted(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 1.0, steps: int = 50) -> np.ndarray:
+    """Weights of a logistic curve by Newton's method, all but the last (constant) drawn towards 0.
+
+    Each row of ``x`` counts as ``counts`` rows.
+    """
     x = np.column_stack([x, np.ones(len(x))])
     w, pull = np.zeros(x.shape[1]), np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (y - p) - pull @ w)
+        step = np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + pull, x.T @ (counts * (y - p)) - pull @ w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -73,10 +76,13 @@ def fit_quality_model(labelled: DataFrame, sample_texts: int = 1500, sample_byte
     Each label gives at most ``sample_texts`` texts, the first by a hash of doc_id, and
     ``sample_bytes`` bytes in all: this bound keeps the sample small enough for the
     driver.  Every other text of the sample builds the dictionary, the rest fits
-    the curve.
+    the curve.  There each label counts by its share of all rows, however many of them
+    were drawn; a column ``stands_for`` says how many texts a row stands for, if not one.
     """
+    stands_for = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
     rows = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") > 0)).select(
-        "quality", "text", F.xxhash64("doc_id").alias("order"), F.octet_length("text").cast("long").alias("size"))
+        "quality", "text", F.xxhash64("doc_id").alias("order"), F.octet_length("text").cast("long").alias("size"), stands_for.alias("stands_for"))
+    total_of = {r.quality: r.total for r in rows.groupBy("quality").agg(F.sum("stands_for").alias("total")).collect()}
     texts: dict[int, list[bytes]] = {}
     for label in (0, 1):
         drawn = rows.where(F.col("quality") == label).where(F.col("size") <= sample_bytes // sample_texts * 4)
@@ -89,8 +95,11 @@ def fit_quality_model(labelled: DataFrame, sample_texts: int = 1500, sample_byte
     sizes = _Sizes(content[1], content[0])
     x = np.array([sizes.measures(t) for label in (0, 1) for t in texts[label][1::2]])
     y = np.array([label for label in (0, 1) for _ in texts[label][1::2]], float)
-    means, scales = x.mean(0), x.std(0) + 1e-9
-    return QualityModel(content[1], content[0], tuple(means), tuple(scales), tuple(_fitted((x - means) / scales, y)))
+    counts = np.array([total_of[label] / len(texts[label][1::2]) for label in y])
+    counts /= counts.mean()
+    means = np.average(x, 0, counts)
+    scales = np.sqrt(np.average((x - means) ** 2, 0, counts)) + 1e-9
+    return QualityModel(content[1], content[0], tuple(means), tuple(scales), tuple(_fitted((x - means) / scales, y, counts)))
 
 
 def with_score(docs: DataFrame, model: QualityModel | None, into: str = "score") -> DataFrame:
@@ -125,15 +134,18 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 3000) -> DataFrame:
-    """(doc_id, text, quality) of documents that a model may learn from; labels that disagree are left out.
+    """(doc_id, text, quality, stands_for) of documents that a model may learn from; labels that disagree are left out.
 
     At most ``most`` documents of each label are drawn, by a hash of doc_id, before any
-    text is read, so the drawn ids are few enough to broadcast.
+    text is read, so the drawn ids are few enough to broadcast.  Each stands for
+    ``stands_for`` documents of its label.
     """
     agreed = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most and doc_id is not null").drop("most").where(~held_out()))
     good, bad = (agreed.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for q in (1, 0))
-    return docs.select("doc_id", "text").join(F.broadcast(good.union(bad)), "doc_id")
+    shares = agreed.groupBy("quality").agg((F.count("*") / F.least(F.count("*"), F.lit(most))).alias("stands_for"))
+    drawn = good.union(bad).join(F.broadcast(shares), "quality")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "quality", "stands_for")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

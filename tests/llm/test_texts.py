@@ -58,6 +58,17 @@ def test_rules_and_classifier_tell_bad_texts_apart(spark):
     assert quality_classifier.keep_good_documents(docs, quality_classifier.labelled_texts(docs, none)).count() == len(texts)
 
 
+def test_scores_do_not_depend_on_how_many_texts_are_drawn(spark):
+    # Labels that say nothing about the text: every score should be near the share of good ones.
+    texts = [t.replace("#", "") for t in good_and_bad(1500)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 10 > 1)) for i in range(len(texts))], "doc_id bigint, quality int")
+    for most, sample in ((3000, 1500), (3000, 150), (150, 1500)):
+        model = quality_classifier.fit_quality_model(quality_classifier.labelled_texts(docs, labels, most), sample)
+        mean = quality_classifier.with_score(docs, model).agg(F.avg("score")).first()[0]
+        assert abs(mean - 0.8) < 0.08
+
+
 def test_scores_are_defined_for_odd_texts(spark):
     docs = documents(spark, [*ODD, LONG])
     assert [r.score for r in quality_classifier.with_score(docs, None).orderBy("doc_id").collect()] == [
