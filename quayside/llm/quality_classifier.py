@@ -69,29 +69,42 @@ def _fitted(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 1.0
     return w
 
 
+def dictionary(texts: list[bytes], size: int) -> bytes:
+    """The texts themselves if ``size`` bytes hold them, else a dictionary of that size trained on all of them."""
+    whole = b"\n".join(texts)
+    if len(whole) <= size:
+        return whole
+    step = max(8, size // 16)  # long texts are cut, since the training needs several samples
+    samples = [t[i : i + step] for t in texts for i in range(0, len(t), step)]
+    return zstandard.train_dictionary(size, samples, d=8, steps=4, split_point=1.0, level=LEVEL).as_bytes()
+
+
 def fit_quality_model(labelled: DataFrame, sample_texts: int = 1500, sample_bytes: int = 16 << 20,
                       dictionary_bytes: int = 112_640) -> QualityModel | None:
     """Model from rows of (doc_id, text, quality 0 or 1); None unless both labels have two texts.
 
-    Each label gives at most ``sample_texts`` texts, the first by a hash of doc_id, and
-    ``sample_bytes`` bytes in all: this bound keeps the sample small enough for the
-    driver.  Every other text of the sample builds the dictionary, the rest fits
+    Each label gives at most ``sample_texts`` texts, the first by a hash, and of these as
+    many as ``sample_bytes`` bytes hold, but two at least: this bound keeps the sample
+    small enough for the driver, and texts of any length are learned from.  Every other text of the sample builds the dictionary, the rest fits
     the curve.  There each label counts by its share of all rows, however many of them
     were drawn; a column ``stands_for`` says how many texts a row stands for, if not one.
     """
     stands_for = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
     rows = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") > 0)).select(
-        "quality", "text", F.xxhash64("doc_id").alias("order"), F.octet_length("text").cast("long").alias("size"), stands_for.alias("stands_for"))
+        "quality", "text", F.xxhash64("doc_id", "text").alias("order"), F.octet_length("text").alias("size"), stands_for.alias("stands_for")).persist()
     total_of = {r.quality: r.total for r in rows.groupBy("quality").agg(F.sum("stands_for").alias("total")).collect()}
     texts: dict[int, list[bytes]] = {}
     for label in (0, 1):
-        drawn = rows.where(F.col("quality") == label).where(F.col("size") <= sample_bytes // sample_texts * 4)
-        found = [r.text.encode() for r in drawn.orderBy("order", "text").limit(sample_texts).select("text").toLocalIterator()]
-        total = np.cumsum([len(t) for t in found])
-        texts[label] = found[: int(np.searchsorted(total, sample_bytes, "right"))]
+        of_label = rows.where(F.col("quality") == label)
+        # The sizes tell how many texts fit before any text is fetched.
+        drawn = of_label.select("order", "size").orderBy("order").limit(sample_texts).collect()
+        count = min(len(drawn), max(2, int(np.searchsorted(np.cumsum([r["size"] for r in drawn]), sample_bytes, "right"))))
+        found = of_label.where(F.col("order") <= drawn[count - 1].order).orderBy("order").limit(count) if count else of_label.limit(0)
+        texts[label] = [r.text.encode() for r in found.select("text").collect()]
+    rows.unpersist()
     if min(len(t) for t in texts.values()) < 2:
         return None
-    content = {label: b"\n".join(found[::2])[-dictionary_bytes:] for label, found in texts.items()}
+    content = {label: dictionary(found[::2], dictionary_bytes) for label, found in texts.items()}
     sizes = _Sizes(content[1], content[0])
     x = np.array([sizes.measures(t) for label in (0, 1) for t in texts[label][1::2]])
     y = np.array([label for label in (0, 1) for _ in texts[label][1::2]], float)

@@ -69,6 +69,22 @@ def test_scores_do_not_depend_on_how_many_texts_are_drawn(spark):
         assert abs(mean - 0.8) < 0.08
 
 
+def test_long_texts_are_learned_from(spark):
+    texts = [" ".join([t] * 150) for t in good_and_bad(24)]
+    assert min(map(len, texts)) > 45_000
+    labelled = spark.createDataFrame([(i, t, int(i % 3 > 0)) for i, t in enumerate(texts)], "doc_id bigint, text string, quality int")
+    assert quality_classifier.fit_quality_model(labelled) is not None
+    assert quality_classifier.fit_quality_model(labelled, sample_bytes=1000) is not None
+
+
+def test_dictionaries_learn_from_all_texts():
+    draw = random.Random(2)
+    noise = lambda: "".join(draw.choice("abcdefghij") for _ in range(300))
+    texts = [(noise() + phrase + noise()).encode() for phrase in (" first of two phrases ", " second of two phrases ") for _ in range(100)]
+    held = quality_classifier.dictionary(texts, 4096)
+    assert len(held) <= 4096 and b"first of two phrases" in held and b"second of two phrases" in held
+
+
 def test_scores_are_defined_for_odd_texts(spark):
     docs = documents(spark, [*ODD, LONG])
     assert [r.score for r in quality_classifier.with_score(docs, None).orderBy("doc_id").collect()] == [
