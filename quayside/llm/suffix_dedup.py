@@ -1,15 +1,14 @@
 """Removal of long passages that already stand earlier in the corpus.
 
-A suffix array with longest-previous-factor lengths tells, for each place of a
-text, how long a match begins at a smaller place: the match with the previous
-or next smaller position in suffix order.  One array over a large corpus cannot
-be built, so the corpus is cut such that equal passages stay together:
+Only matches of at least ``length`` bytes count, so it is enough to compare windows
+of exactly that length: a window stands earlier if an equal one begins at a smaller
+place.  The corpus is cut such that equal windows stay together:
 
 1. Each window of ``length`` bytes has an anchor, its short substring with the
    smallest hash, which equal windows share.  Places whose anchor occurs once in the
    corpus can match nothing and are dropped.
 2. What is left are regions, the neighbouring windows with one anchor.  They are dealt
-   out by anchor, and each task builds the suffix array of its regions.
+   out by anchor, and each task sorts the windows of its regions that may be equal.
 3. The windows found to stand earlier are joined up and cut out of their texts.
 
 Equal regions are reduced to the first one before they are sent, and regions of a
@@ -33,7 +32,7 @@ from quayside.sources.tables import read_table
 
 #: Bytes of an anchor.
 ANCHOR = 24
-#: Regions in one suffix array; an anchor with more has its regions cut into windows.
+#: Regions sorted together; an anchor with more has its regions cut into windows.
 ARRAY_REGIONS = 20_000
 #: At most so many anchors are cut, which bounds the list of them.
 CUT_ANCHORS = 50_000
@@ -71,11 +70,9 @@ def anchored_regions(data: np.ndarray, starts: np.ndarray, length: int) -> tuple
 def stands_earlier(windows: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For windows of equal length, whether the same bytes begin at a smaller place too.
 
-    ``windows`` is a matrix of bytes and ``order`` each one's place.  Suffixes are sorted
-    by their bytes up to the window's length and then by place.  So the previous
-    smaller position of a suffix is the one before it, the next smaller one never
-    matches as far, and the longest previous factor reaches the length exactly where
-    the suffix before it has equal bytes and a smaller place.
+    ``windows`` is a matrix of bytes and ``order`` each one's place.  The windows are sorted
+    by their bytes and then by place, so of equal ones all but those at the first place
+    stand earlier.
     """
     out = np.zeros(len(windows), bool)
     if len(windows) < 2:
