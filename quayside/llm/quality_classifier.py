@@ -169,16 +169,22 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def keep_good_documents(docs: DataFrame, labelled: DataFrame, least_score: float = 0.1) -> DataFrame:
-    """``docs`` without the texts that score below ``least_score``; columns unchanged.
+def keep_good_documents(docs: DataFrame, labelled: DataFrame, most_lost: float = 0.01) -> DataFrame:
+    """``docs`` without the texts that are likely bad; columns unchanged.
 
     ``labelled`` (doc_id, text, quality) teaches the model.  It should hold bad texts that
     earlier steps have taken out of ``docs``; without texts of both labels all stay.
-    The threshold is low, so only texts that are surely bad go.  Rows that share a
-    doc_id stay or go by their own text.
+    A quarter of it is kept out of the model and sets the threshold: the highest score
+    that less than the share ``most_lost`` of its good texts stay under.  Rows that share
+    a doc_id stay or go by their own text.
     """
-    model = fit_quality_model(labelled)
+    kept_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    model = fit_quality_model(labelled.where(~kept_out))
     if model is None:
         return docs
+    good = with_score(labelled.where(kept_out & (F.col("quality") == 1) & (F.length("text") > 0)).select("text"), model)
+    least_score = good.agg(F.expr(f"percentile_disc({most_lost}) within group (order by score)")).first()[0]
+    if least_score is None:
+        return docs
     [name] = free_names(docs, "score")
     return with_score(docs, model, into=name).where(F.col(name) >= least_score).drop(name)

@@ -85,6 +85,14 @@ def test_dictionaries_learn_from_all_texts():
     assert len(held) <= 4096 and b"first of two phrases" in held and b"second of two phrases" in held
 
 
+def test_threshold_follows_the_good_texts_it_may_lose(spark):
+    # A fifth of the bad texts is labelled good, so no bad text scores near 0.
+    texts = good_and_bad(600)
+    labelled = spark.createDataFrame([(i, t, int(i % 3 > 0 or i % 5 == 0)) for i, t in enumerate(texts)], "doc_id bigint, text string, quality int")
+    kept = [r.doc_id % 3 > 0 for r in quality_classifier.keep_good_documents(labelled, labelled, 0.15).collect()]
+    assert kept.count(False) < 20 and kept.count(True) > 320
+
+
 def test_scores_are_defined_for_odd_texts(spark):
     docs = documents(spark, [*ODD, LONG])
     assert [r.score for r in quality_classifier.with_score(docs, None).orderBy("doc_id").collect()] == [
