@@ -23,6 +23,7 @@ from quayside.operators.quality import enforce, rule_counts
 from quayside.session import new_work_dir
 from quayside.sinks.catalog import ensure_layer, load_typed_table
 from quayside.sinks.files import write_parquet
+from quayside.sinks.named import write_named_files
 from quayside.sources.schemas import DIM_CUSTOMER, ORDER_LINES
 from quayside.sources.tables import read_table
 
@@ -66,7 +67,7 @@ def publish_monthly(order_lines: DataFrame, output_dir: str, staging_dir: str) -
     per-group rule counts are one job whose small result is staged first.  The
     gate reads the staged aggregate and fails (nothing published) on empty
     input, a negative total or a status outside the clean four.  Each month
-    goes to ``month=YYYY-MM`` as one file sorted by ds and status; a rerun
+    is one file ``orders_YYYY-MM.parquet`` sorted by ds and status; a rerun
     replaces only the months present in its input.
     """
     spark = order_lines.sparkSession
@@ -82,13 +83,9 @@ def publish_monthly(order_lines: DataFrame, output_dir: str, staging_dir: str) -
                    F.lit(0)).alias("bad_status")).first()
     enforce(counts, ORDER_CHECKS, row_count="rows_total")
 
-    monthly = (staged.select("ds", "order_status", "orders",
-                             (F.col("gross_cents") / F.lit(100.0)).alias("gross"),
-                             month_label("ds").alias("month"))
-               .repartition("month")
-               .sortWithinPartitions("month", "ds", "order_status"))
-    write_parquet(monthly, output_dir, partition_by=["month"], dynamic_overwrite=True)
-    return spark.read.parquet(output_dir).select("ds", "order_status", "orders", "gross")
+    daily = staged.select("ds", "order_status", "orders", (F.col("gross_cents") / F.lit(100.0)).alias("gross"))
+    write_named_files(daily, F.concat(F.lit("orders_"), month_label("ds")), output_dir, "parquet", order_by=["ds", "order_status"])
+    return spark.read.parquet(f"{output_dir}/orders_*.parquet")
 
 
 def republish_month(order_lines: DataFrame, month: str, output_dir: str, staging_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from quayside.plans import conversions
 from quayside.sinks.files import write_csv, write_parquet
+from quayside.sinks.named import write_named_files
 from quayside.sources.schemas import ORDER_LINES
 
 
@@ -40,17 +42,31 @@ def test_read_year_prunes_other_folders(spark, scratch):
 
 def test_parquet_to_csv_per_file(spark, scratch):
     lines = _awkward_lines(spark)
-    for day in ["a", "b"]:
-        write_parquet(lines.where(F.col("order_id") % 2 == (1 if day == "b" else 0)), f"{scratch}/in/{day}")
-    got = conversions.parquet_to_csv(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out")
-    assert got.columns[0] == "file_stem"
-    assert got.drop("file_stem").exceptAll(lines).count() == 0 and lines.exceptAll(got.drop("file_stem")).count() == 0
-    stems = {r.file_stem for r in got.select("file_stem").distinct().collect()}
-    assert len(stems) >= 2 and all(not s.endswith(".parquet") for s in stems)
+    groups = {"orders_a": lines.where("order_id < 3"), "orders b%": lines.where("order_id >= 3").union(lines.where("order_id = 5")),
+              "none": lines.where("false")}
+    for stem, part in groups.items():
+        write_named_files(part, F.lit(stem), f"{scratch}/in", "parquet", also=[stem])
+    for _ in range(2):  # a second run replaces the files
+        got = conversions.parquet_to_csv(spark, f"{scratch}/in/*.parquet", f"{scratch}/out")
+        assert sorted(f for f in os.listdir(f"{scratch}/out") if not f.startswith(".")) == ["none.csv", "orders b%.csv", "orders_a.csv"]
+        with open(f"{scratch}/out/none.csv") as f:
+            assert f.read().strip() == ",".join(ORDER_LINES.fieldNames())
+        assert got.count() == 10
+        for stem, part in groups.items():
+            own = got.where(F.col("file_stem") == stem).drop("file_stem")
+            assert own.exceptAll(part).count() == 0 and part.exceptAll(own).count() == 0
+
+
+def test_named_files_leave_other_names_alone(spark, scratch):
+    rows = spark.createDataFrame([(3, "x"), (1, "x"), (2, "y")], "n int, name string")
+    write_named_files(rows, F.col("name"), scratch, "parquet", order_by=["n"])
+    before = os.stat(f"{scratch}/y.parquet").st_mtime_ns
+    assert [r.n for r in spark.read.parquet(f"{scratch}/x.parquet").collect()] == [1, 3]
+    assert write_named_files(rows.where("n = 3"), F.col("name"), scratch, "parquet") == ["x"]
+    assert os.stat(f"{scratch}/y.parquet").st_mtime_ns == before and spark.read.parquet(f"{scratch}/*.parquet").count() == 2
 
 
 def test_parquet_to_csv_without_input_is_a_no_op(spark, scratch):
     got = conversions.parquet_to_csv(spark, f"{scratch}/nothing/*.parquet", f"{scratch}/out")
     assert got.count() == 0 and got.columns[0] == "file_stem"
-    import os
     assert not os.path.exists(f"{scratch}/out")

@@ -31,13 +31,11 @@ def test_generated_lines_have_one_zstd_folder_per_day(spark, sf_dir, scratch):
 def test_monthly_publish_writes_one_sorted_zstd_file_per_month(spark, sf_dir, scratch):
     out = os.path.join(scratch, "out")
     published = orders.orders_monthly_publish(spark, sf_dir, output_dir=out)
-    months = sorted(d for d in os.listdir(out) if d.startswith("month="))
-    expected = sorted(f"month={r[0]}" for r in orders.distinct_months(spark, sf_dir).collect())
-    assert months == expected
+    months = [r[0] for r in orders.distinct_months(spark, sf_dir).collect()]
+    assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == [f"orders_{m}.parquet" for m in months]
     for month in months:
-        files = data_files(os.path.join(out, month))
-        assert len(files) == 1
-        table = pq.read_table(files[0]).to_pandas()
+        table = pq.read_table(os.path.join(out, f"orders_{month}.parquet")).to_pandas()
+        assert {f"{ds:%Y-%m}" for ds in table["ds"]} == {month}
         keys = list(zip(table["ds"], table["order_status"]))
         assert keys == sorted(keys)
     assert codecs(out) == {"ZSTD"}
