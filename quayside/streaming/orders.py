@@ -5,12 +5,14 @@ and starts a ``StreamingQuery`` whose checkpoint folder holds the source
 progress and the operator state, so stopping and restarting it neither loses
 nor repeats rows.  The aggregating jobs run in update mode: after each
 micro-batch only the groups it changed are written, as complete current
-values, to an ``UpdateLog``.
+values, to an ``UpdateTable``.
 
 Lines are raw: statuses are uncleaned and ``total`` is the running total over
 an order's lines, so ``gross`` over-counts order value by design, exactly as
 the batch daily reports do.
 
+``final_days`` instead appends each day once, when no later line can count for it any more.
+
 State size: ``daily_status_counts`` and ``late_cutoff_counts`` keep one row
 per day (and status) and ``arrival_hourly`` one row per hour.  The distinct lines
 need no state: a batch is compared with what was written for its arrival days.
@@ -30,7 +32,7 @@ from quayside.functions.columns import cents, event_time, sum_cents, sum_money,
 from quayside.plans.orders import DEDUP_COLUMNS
 from quayside.sources.schemas import ORDER_LINES
 from quayside.sources.tables import read_parquet_or_empty
-from quayside.streaming.sinks import UpdateLog
+from quayside.streaming.sinks import UpdateTable
 
 DAILY_STATUS = T.StructType([T.StructField("ds", T.DateType()), T.StructField("order_status", T.StringType()),
                              T.StructField("orders", T.LongType()), T.StructField("gross", T.DoubleType())])
@@ -40,6 +42,8 @@ CUSTOMER_DAY = T.StructType([T.StructField("customer_id", T.LongType()), T.Struc
 ARRIVAL_HOURLY = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
                                T.StructField("window_end", T.TimestampNTZType()),
                                T.StructField("lines", T.LongType()), T.StructField("revenue", T.DoubleType())])
+FINAL_DAYS = T.StructType([T.StructField("ds", T.DateType()), T.StructField("lines", T.LongType()),
+                           T.StructField("revenue", T.DoubleType())])
 LATE_CUTOFF = T.StructType([T.StructField("ds", T.DateType()), T.StructField("lines", T.LongType()),
                             T.StructField("revenue", T.DoubleType()), T.StructField("dropped", T.LongType())])
 
@@ -103,22 +107,38 @@ def late_cutoff_counts(lines: DataFrame, allowed_lateness_days: int = 3) -> Data
                  F.count_if(~on_time).alias("dropped")))
 
 
-# ------------------------------------------------------------------ queries
-
-def start_update_query(aggregate: DataFrame, table: UpdateLog, checkpoint_dir: str,
-                       trigger: dict | None = None, name: str | None = None,
-                       compact_every: int | None = None) -> StreamingQuery:
-    """Run an aggregation in update mode, recording each batch's changed groups in ``table``.
+def final_days(lines: DataFrame, allowed_lateness_days: int = 3) -> DataFrame:
+    """Per ds: lines and item revenue as in ``late_cutoff_counts``, emitted once the day's cutoff has passed.
 
-    With ``compact_every`` the table is compacted after every that many
-    batches, which keeps the cost of reading it bounded on a long-running
-    query.
+    The watermark is the latest arrival so far.  A day's lines are gathered in the window
+    of arrival times that ends at its cutoff; in append mode such a window is emitted when
+    the watermark reaches its end, and never again.  The windows start a day before the
+    order day, so a line stamped earlier than that does not count.  The state holds one row
+    for each day that is still open.  Lines must come in order of arrival from batch to batch.
     """
-    writer = (aggregate.writeStream.outputMode("update").foreachBatch(table.batch_writer(compact_every))
+    cutoff = event_time(F.date_add("ds", allowed_lateness_days).cast("timestamp_ntz"))
+    timed = lines.select("ds", "item_price", event_time("arrived_at").alias(_EVENT_TIME)).withWatermark(_EVENT_TIME, "0 seconds")
+    windowed = timed.withColumn("_window", F.window(_EVENT_TIME, f"{allowed_lateness_days + 1} days", "1 day"))
+    return (windowed.where(F.col("_window.end") == cutoff).groupBy("_window", "ds")
+            .agg(F.count(F.lit(1)).alias("lines"), sum_money("item_price").alias("revenue")).select("ds", "lines", "revenue"))
+
+
+# ------------------------------------------------------------------ queries
+
+def start_update_query(aggregate: DataFrame, table: UpdateTable, checkpoint_dir: str,
+                       trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Run an aggregation in update mode, storing each batch's changed groups in ``table``."""
+    writer = (aggregate.writeStream.outputMode("update").foreachBatch(table.write_batch)
               .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or CATCH_UP)))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    return (writer.queryName(name) if name else writer).start()
+
+
+def start_final_days_query(lines: DataFrame, output_dir: str, checkpoint_dir: str, allowed_lateness_days: int = 3,
+                           trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Append each day of ``final_days`` to ``output_dir`` once it is final."""
+    writer = (final_days(lines, allowed_lateness_days).writeStream.outputMode("append").format("parquet")
+              .option("path", output_dir).option("checkpointLocation", checkpoint_dir).trigger(**(trigger or CATCH_UP)))
+    return (writer.queryName(name) if name else writer).start()
 
 
 def start_distinct_query(lines: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None = None,
@@ -157,28 +177,33 @@ def await_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
 
-def daily_status_table(path: str) -> UpdateLog:
-    return UpdateLog(path, DAILY_STATUS, ["ds", "order_status"])
+def daily_status_table(path: str) -> UpdateTable:
+    return UpdateTable(path, DAILY_STATUS, ["ds", "order_status"])
 
 
-def customer_day_table(path: str) -> UpdateLog:
+def customer_day_table(path: str) -> UpdateTable:
     """The customer-day feature table, laid out in one folder per ds."""
-    return UpdateLog(path, CUSTOMER_DAY, ["customer_id", "ds"], partition_by=["ds"])
+    return UpdateTable(path, CUSTOMER_DAY, ["customer_id", "ds"], partition_by=["ds"])
 
 
-def arrival_hourly_table(path: str) -> UpdateLog:
-    return UpdateLog(path, ARRIVAL_HOURLY, ["window_start"])
+def arrival_hourly_table(path: str) -> UpdateTable:
+    return UpdateTable(path, ARRIVAL_HOURLY, ["window_start"])
 
 
-def late_cutoff_table(path: str) -> UpdateLog:
-    return UpdateLog(path, LATE_CUTOFF, ["ds"])
+def late_cutoff_table(path: str) -> UpdateTable:
+    return UpdateTable(path, LATE_CUTOFF, ["ds"])
 
 
-def read_late_cutoff_counts(spark: SparkSession, table: UpdateLog) -> DataFrame:
+def read_late_cutoff_counts(spark: SparkSession, table: UpdateTable) -> DataFrame:
     """Days with at least one accepted line."""
     return table.current(spark).where(F.col("lines") > 0)
 
 
+def read_final_days(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The days that are final so far."""
+    return read_parquet_or_empty(spark, output_dir, FINAL_DAYS)
+
+
 def read_distinct_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The deduplicated lines."""
     return read_parquet_or_empty(spark, output_dir, _WRITTEN_LINES).select(*DEDUP_COLUMNS)

@@ -1,17 +1,9 @@
-"""Streaming sinks.
+"""Tables behind the update-mode aggregations.
 
-``UpdateLog`` is the table behind the update-mode aggregations.  Each
-micro-batch's changed groups (complete current values, as update mode emits
-them) are written under ``batch_id=<n>``; the current table keeps, per key,
-the row of the highest batch.  Writing a batch replaces only its own
-``batch_id`` folders, so a batch replayed after a crash overwrites what its
-first attempt wrote instead of adding to it, and every write touches only the
-groups that changed rather than the whole table.
-
-``compact`` folds the log into a snapshot under ``_snapshot/through_batch=<m>``
-(a hidden folder the log reader skips).  Readers then combine the newest
-snapshot with the batches after it only; older batch folders are pruned by
-their partition value and never read.
+Each micro-batch's changed groups (complete current values, as update mode emits
+them) are written under ``batch_id=<n>``.  Writing a batch replaces only its own
+folders, so a batch repeated after a crash overwrites its first attempt.  Readers
+take the newest row of each key.
 """
 
 from __future__ import annotations
@@ -24,122 +16,34 @@ from quayside.sinks.files import write_parquet
 from quayside.sources.tables import read_parquet_or_empty
 
 BATCH = "batch_id"
-THROUGH = "through_batch"
 
 
-class UpdateLog:
-    """Latest-row-per-key table kept as a log of micro-batch updates.
+class UpdateTable:
+    """The newest row of each key among the updates of all batches.
 
     ``schema`` lists the output columns, ``keys`` the grouping columns, and
-    ``partition_by`` any columns (a subset of the keys) that should also lay
-    the table out in folders, such as one folder per day.
+    ``partition_by`` those keys that also lay the table out in folders.
     """
 
     def __init__(self, path: str, schema: T.StructType, keys: list[str], partition_by: list[str] | None = None):
-        self.path, self.schema, self.keys = path, schema, list(keys)
-        self.partition_by = list(partition_by or [])
-        missing = [c for c in self.keys + self.partition_by if c not in schema.fieldNames()]
-        if missing:
-            raise ValueError(f"columns {missing} are not in the schema")
+        self.path, self.schema, self.keys, self.partition_by = path, schema, list(keys), list(partition_by or [])
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: record one micro-batch's changed groups."""
+        """``foreachBatch`` handler: store one micro-batch's changed groups."""
         rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        write_parquet(self._clustered(rows), self.path, partition_by=[*self.partition_by, BATCH],
-                      dynamic_overwrite=True)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered by the layout columns before a partitioned write.
-
-        Aggregated rows arrive hash-partitioned by the keys, so every task
-        would hold rows of nearly every folder and write a file into each.
-        The ``rebalance`` hint clusters them by folder instead, and lets
-        adaptive execution split a large folder over several tasks.
-        """
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def batch_writer(self, compact_every: int | None = None):
-        """A ``foreachBatch`` handler that also compacts after every ``compact_every``-th batch."""
-        def write(updates: DataFrame, batch_id: int) -> None:
-            self.write_batch(updates, batch_id)
-            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-                self.compact(updates.sparkSession)
-        return write
-
-    def _log_schema(self) -> T.StructType:
-        values = [f for f in self.schema.fields if f.name not in self.partition_by]
-        parts = [self.schema[c] for c in self.partition_by]
-        return T.StructType([*values, *parts, T.StructField(BATCH, T.LongType())])
-
-    def log(self, spark: SparkSession) -> DataFrame:
-        """Every recorded update with its ``batch_id``."""
-        return read_parquet_or_empty(spark, self.path, self._log_schema())
-
-    def _snapshot_path(self) -> str:
-        return f"{self.path}/_snapshot"
+        if self.partition_by:
+            # Else every task would write a file into nearly every folder.
+            rows = rows.hint("rebalance", *self.partition_by)
+        write_parquet(rows, self.path, partition_by=[*self.partition_by, BATCH], dynamic_overwrite=True)
 
-    def _snapshot_schema(self) -> T.StructType:
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """Every update with its ``batch_id``."""
         values = [f for f in self.schema.fields if f.name not in self.partition_by]
         parts = [self.schema[c] for c in self.partition_by]
-        return T.StructType([*values, T.StructField(THROUGH, T.LongType()), *parts])
-
-    def latest_snapshot(self, spark: SparkSession) -> int | None:
-        """The last batch folded into a snapshot, or None without one."""
-        snapshots = read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
-        return snapshots.agg(F.max(THROUGH)).first()[0]
-
-    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
-        return latest.select(*[F.col(k) for k in self.keys], *[F.col(f"_latest.{c}").alias(c) for c in values]
-                             ).select(*self.schema.fieldNames())
-
-    def _resolve(self, spark: SparkSession, through: int | None = None) -> DataFrame:
-        """Newest row per key from the latest snapshot and the batches after it (up to ``through``).
-
-        The snapshot already holds one row per key, so only the later batches
-        are aggregated; snapshot rows whose key changed since are dropped by a
-        NULL-safe anti join on the changed keys, which adaptive execution
-        broadcasts while they are small.
-        """
-        base = self.latest_snapshot(spark)
-        updates = self.log(spark)
-        if base is not None:
-            updates = updates.where(F.col(BATCH) > F.lit(base))
-        if through is not None:
-            updates = updates.where(F.col(BATCH) <= F.lit(through))
-        newest = self._newest_per_key(updates.select(*self.schema.fieldNames(), BATCH))
-        if base is None:
-            return newest
-        snapshot = (read_parquet_or_empty(spark, self._snapshot_path(), self._snapshot_schema())
-                    .where(F.col(THROUGH) == F.lit(base)).select(*self.schema.fieldNames()))
-        changed = newest.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys])
-        same_key = [snapshot[k].eqNullSafe(changed[f"_changed_{k}"]) for k in self.keys]
-        return snapshot.join(changed, same_key, "left_anti").unionByName(newest)
+        return read_parquet_or_empty(spark, self.path, T.StructType([*values, *parts, T.StructField(BATCH, T.LongType())]))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last written batch: one row per key.
-
-        The batches since the last snapshot are reduced by a hash aggregate on
-        the keys (``max_by`` combines partially on the map side, so each key
-        sends one row per task to the shuffle).
-        """
-        return self._resolve(spark)
-
-    def compact(self, spark: SparkSession) -> int | None:
-        """Fold every batch but the newest into a new snapshot; return the last batch folded.
-
-        The newest batch is left out because its writer may still be moving
-        its folders into place; every earlier batch is complete, since
-        micro-batches are written one after another.  Returns None when there
-        is nothing new to fold.  Old batch folders stay where they are.
-        """
-        newest = self.log(spark).agg(F.max(BATCH)).first()[0]
-        base = self.latest_snapshot(spark)
-        if newest is None or newest - 1 <= (base if base is not None else -1):
-            return None
-        through = newest - 1
-        folded = self._clustered(self._resolve(spark, through).withColumn(THROUGH, F.lit(through).cast("long")))
-        write_parquet(folded, self._snapshot_path(), partition_by=[THROUGH, *self.partition_by],
-                      dynamic_overwrite=True)
-        return through
+        """The table as of the last batch."""
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = self.updates(spark).groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
+        return newest.select(*self.keys, "newest.*").select(*self.schema.fieldNames())

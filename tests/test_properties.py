@@ -83,28 +83,24 @@ def test_snake_case_ignores_case_and_surrounding_space(header):
     assert snake_case(name) == name
 
 
-BATCHES = st.lists(st.tuples(
-    st.lists(st.tuples(st.sampled_from(["2025-06-01", "2025-06-02", None]), st.sampled_from(["a", "b", None]),
-                       st.integers(0, 9)), max_size=4),
-    st.booleans()), min_size=1, max_size=4)
+BATCHES = st.lists(st.lists(st.tuples(st.sampled_from(["2025-06-01", "2025-06-02", None]), st.sampled_from(["a", "b", None]),
+                                      st.integers(0, 9)), max_size=4), min_size=1, max_size=4)
 
 
 @settings(max_examples=8, deadline=None)
 @given(BATCHES)
-def test_update_log_reads_back_the_last_value_per_key(spark, batches):
+def test_update_table_reads_back_the_last_value_per_key(spark, batches):
     import datetime as dt
     import tempfile
 
     from quayside.streaming.orders import DAILY_STATUS, daily_status_table
 
-    table = daily_status_table(tempfile.mkdtemp(prefix="update-log-"))
+    table = daily_status_table(tempfile.mkdtemp(prefix="update-table-"))
     expected = {}
-    for batch_id, (updates, compact_after) in enumerate(batches):
+    for batch_id, updates in enumerate(batches):
         latest = {(d, s): n for d, s, n in updates}  # one row per key within a batch, as update mode emits
         rows = [(dt.date.fromisoformat(d) if d else None, s, n, float(n)) for (d, s), n in latest.items()]
         table.write_batch(spark.createDataFrame(rows, DAILY_STATUS), batch_id)
         expected.update({(r[0], r[1]): r[2] for r in rows})
-        if compact_after:
-            table.compact(spark)
     got = {(r.ds, r.order_status): r.orders for r in table.current(spark).collect()}
     assert got == expected

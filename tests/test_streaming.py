@@ -56,10 +56,9 @@ def rows(df, order):
     return sorted(df.collect(), key=lambda r: tuple((v is None, str(v)) for v in (r[c] for c in order)))
 
 
-def run_update(spark, folder, build, table, compact_every=None):
+def run_update(spark, folder, build, table):
     def start_and_wait(stream):
-        query = streams.start_update_query(build(stream), table, os.path.join(folder, "checkpoint"),
-                                           compact_every=compact_every)
+        query = streams.start_update_query(build(stream), table, os.path.join(folder, "checkpoint"))
         streams.await_caught_up(query)
     replay(spark, folder, start_and_wait)
     return table.current(spark)
@@ -81,15 +80,15 @@ def test_daily_status_counts_equal_batch_after_restarts(spark, scratch):
 def test_restart_without_new_files_changes_nothing(spark, scratch):
     table = streams.daily_status_table(os.path.join(scratch, "table"))
     before = rows(run_update(spark, scratch, streams.daily_status_counts, table), ["ds", "order_status"])
-    batches = table.log(spark).select("batch_id").distinct().count()
+    batches = table.updates(spark).select("batch_id").distinct().count()
     query = streams.start_update_query(streams.daily_status_counts(
         order_line_stream(spark, os.path.join(scratch, "landing"))), table, os.path.join(scratch, "checkpoint"))
     streams.await_caught_up(query)
-    assert table.log(spark).select("batch_id").distinct().count() == batches
+    assert table.updates(spark).select("batch_id").distinct().count() == batches
     assert rows(table.current(spark), ["ds", "order_status"]) == before
 
 
-def test_update_log_replayed_batch_replaces_its_first_attempt(spark, scratch):
+def test_a_replayed_batch_replaces_its_first_attempt(spark, scratch):
     table = streams.daily_status_table(os.path.join(scratch, "table"))
     first = spark.createDataFrame([(D(2025, 6, 1), "shipped", 2, 30.0)], streams.DAILY_STATUS)
     table.write_batch(first, 0)
@@ -99,13 +98,12 @@ def test_update_log_replayed_batch_replaces_its_first_attempt(spark, scratch):
     table.write_batch(second, 1)  # the same batch again, as after a crash before its commit
     result = rows(table.current(spark), ["ds", "order_status"])
     assert [tuple(r) for r in result] == [(D(2025, 6, 1), "shipped", 3, 40.0), (D(2025, 6, 2), None, 1, None)]
-    assert table.log(spark).count() == 3
+    assert table.updates(spark).count() == 3
 
 
 def test_customer_features_equal_batch_and_are_laid_out_by_day(spark, scratch):
     table = streams.customer_day_table(os.path.join(scratch, "table"))
-    result = run_update(spark, scratch, streams.customer_day_features, table, compact_every=1)
-    assert table.latest_snapshot(spark) == 1
+    result = run_update(spark, scratch, streams.customer_day_features, table)
     expected = customer_daily(all_lines(spark)).select(*result.columns)
     assert rows(result, ["customer_id", "ds"]) == rows(expected, ["customer_id", "ds"])
     assert sorted(d for d in os.listdir(table.path) if d.startswith("ds=")) == [
@@ -188,34 +186,45 @@ def test_late_cutoff_day_is_final_once_its_cutoff_has_passed(spark, scratch):
         spark.createDataFrame(wave, ORDER_LINES).write.mode("append").parquet(landing)
         streams.await_caught_up(streams.start_update_query(
             streams.late_cutoff_counts(order_line_stream(spark, landing)), table, os.path.join(scratch, "ckpt")))
-    june_first = [tuple(r) for r in table.log(spark).where(F.col("ds") == D(2025, 6, 1))
+    june_first = [tuple(r) for r in table.updates(spark).where(F.col("ds") == D(2025, 6, 1))
                   .orderBy("batch_id").select("batch_id", "lines", "revenue", "dropped").collect()]
     assert [r[1:] for r in june_first] == [(1, 10.0, 0), (2, 30.0, 0), (2, 30.0, 1), (2, 30.0, 2)]
 
 
-def test_compaction_keeps_the_current_table_and_skips_folded_batches(spark, scratch):
-    table = streams.customer_day_table(os.path.join(scratch, "table"))
-    assert table.compact(spark) is None
-    batches = [  # made-up customer-day updates; None is the NULL customer's own group
-        [(7, D(2025, 6, 1), 1, 10.0, 10.0), (None, D(2025, 6, 1), 1, None, None)],
-        [(7, D(2025, 6, 1), 2, 30.0, 15.0), (8, D(2025, 6, 2), 1, 5.5, 5.5)],
-        [(None, D(2025, 6, 1), 2, 4.0, 4.0)],
-        [(8, D(2025, 6, 2), 2, 11.0, 5.5), (9, D(2025, 6, 3), 1, 1.25, 1.25)],
+def test_a_day_is_appended_once_after_its_cutoff(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    waves = [  # made-up lines; the cutoff of June 1 is midnight at the start of June 4
+        ([line(1, "A", 7, "shipped", 10.0, 10.0, D(2025, 6, 1), T(2025, 6, 1, 9, 0))], []),
+        ([line(2, "A", 7, "shipped", 20.0, 20.0, D(2025, 6, 1), T(2025, 6, 3, 23, 59, 59, 999999)),
+          line(3, "B", 8, "shipped", 5.0, 5.0, D(2025, 6, 2), T(2025, 6, 3, 1, 0))], []),
+        ([line(4, "C", 8, "shipped", 7.0, 7.0, D(2025, 6, 1), T(2025, 6, 4, 0, 0)),
+          line(4, "C", 8, "shipped", 7.0, 7.0, D(2025, 6, 3), T(2025, 6, 4, 0, 0))], [(D(2025, 6, 1), 2, 30.0)]),
+        ([line(5, "D", 9, "new", 1.5, 1.5, D(2025, 6, 3), T(2025, 6, 4, 0, 0))], [(D(2025, 6, 1), 2, 30.0)]),
+        ([line(6, "D", 9, "new", 9.0, 9.0, D(2025, 6, 1), T(2025, 6, 20, 0, 0))],
+         [(D(2025, 6, 1), 2, 30.0), (D(2025, 6, 2), 1, 5.0), (D(2025, 6, 3), 2, 8.5)]),
     ]
-    for batch_id, updates in enumerate(batches):
-        table.write_batch(spark.createDataFrame(updates, streams.CUSTOMER_DAY), batch_id)
-    before = rows(table.current(spark), ["customer_id", "ds"])
-    log_rows = table.log(spark).count()
-    assert table.compact(spark) == 2
-    assert table.compact(spark) is None
-    assert table.log(spark).count() == log_rows
-    assert rows(table.current(spark), ["customer_id", "ds"]) == before
-    table.write_batch(spark.createDataFrame([(7, D(2025, 6, 1), 3, 31.0, 31.0 / 3)], streams.CUSTOMER_DAY), 4)
-    assert table.compact(spark) == 3
-    after = {(r.customer_id, r.ds): r.orders for r in table.current(spark).collect()}
-    assert after == {(7, D(2025, 6, 1)): 3, (None, D(2025, 6, 1)): 2, (8, D(2025, 6, 2)): 2, (9, D(2025, 6, 3)): 1}
-    plan = table.current(spark)._jdf.queryExecution().executedPlan().toString()
-    assert "(batch_id#" in plan and "> 3)" in plan
+    for wave, final in waves:
+        spark.createDataFrame(wave, ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+        streams.await_caught_up(streams.start_final_days_query(order_line_stream(spark, landing), out, os.path.join(scratch, "ckpt")))
+        assert sorted(tuple(r) for r in streams.read_final_days(spark, out).collect()) == final
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_final_days_do_not_depend_on_batch_sizes(spark, scratch, files):
+    landing, out, table = (os.path.join(scratch, x) for x in ("landing", "out", "table"))
+    days = [D(2025, 6, 1) + dt.timedelta(i) for i in range(12)]
+    feed = sorted((line(i, "A", i % 3, "new", 1.25 * (i % 7), 1.0, days[i % 12], dt.datetime.combine(days[i % 12], dt.time(i % 24)) + dt.timedelta(i % 5))
+                   for i in range(240)), key=lambda r: r[-1])
+    for start in range(0, 240, 40):
+        spark.createDataFrame(feed[start : start + 40], ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
+        if start in (80, 200):
+            stream = order_line_stream(spark, landing, max_files_per_trigger=files)
+            streams.await_caught_up(streams.start_final_days_query(stream, out, os.path.join(scratch, "a")))
+    counts = streams.late_cutoff_table(table)
+    streams.await_caught_up(streams.start_update_query(streams.late_cutoff_counts(order_line_stream(spark, landing)), counts, os.path.join(scratch, "b")))
+    newest = max(r[-1] for r in feed)
+    expected = [r[:3] for r in rows(counts.current(spark), ["ds"]) if dt.datetime.combine(r.ds + dt.timedelta(3), dt.time()) <= newest]
+    assert [tuple(r) for r in rows(streams.read_final_days(spark, out), ["ds"])] == expected and len(expected) == 12
 
 
 def test_lines_that_arrive_days_out_of_order_are_kept(spark, scratch):
