@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import salted_join
 from quayside.session import ensure_checkpoint_dir
 
 
@@ -61,10 +60,15 @@ def components_by_key(memberships: DataFrame) -> DataFrame:
     """
     links = memberships.select("node", "key").where("node is not null and key is not null").distinct()
     smallest = links.groupBy("key").agg(F.min("node").alias("first"))
-    return connected_components(salted_join(links, smallest, "key").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return connected_components(links.join(smallest, "key").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 def component_sizes(assigned: DataFrame, component: str = "component") -> DataFrame:
-    """``assigned`` with a ``size`` column: rows sharing its component (salted for giant components)."""
+    """``assigned`` with a ``size`` column: rows sharing its component.
+
+    The rows are checkpointed first, since counting and joining both read them.
+    """
+    ensure_checkpoint_dir(assigned.sparkSession)
+    assigned = assigned.checkpoint()
     sizes = assigned.groupBy(component).agg(F.count(F.lit(1)).alias("size"))
-    return salted_join(assigned, sizes, component, "inner")
+    return assigned.join(sizes, component)

@@ -4,7 +4,7 @@ The dimension has one row per customer; order lines reference customers with
 a heavy skew (one customer can hold a tenth of all lines or more).  Reports
 that only need per-customer figures aggregate the lines per customer before
 joining, so the join sees one row per customer.  The one job that must keep
-every line (``order_segment_lookup``) uses a salted join.
+every line (``order_segment_lookup``) joins the lines themselves, where adaptive execution splits customers with very many.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import month_label
 from quayside.operators.calendar import as_date
-from quayside.operators.joins import salted_join
 from quayside.operators.quality import key_violations
 from quayside.session import table_path
 from quayside.sources.schemas import DIM_CUSTOMER
@@ -99,7 +98,7 @@ def segment_lookup(order_lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Each line with the dimension's segment, or its own segment when the customer is not in the dimension."""
     dim_segments = dim.select("customer_id", F.col("segment").alias("_dim_segment"), F.lit(True).alias("_found"))
     lines = order_lines.select("order_id", "item_id", "customer_id", "customer_segment")
-    joined = salted_join(lines, dim_segments, "customer_id", "left")
+    joined = lines.join(dim_segments, "customer_id", "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
     return joined.select("order_id", "item_id", "customer_id",
                          F.when(found, F.col("_dim_segment")).otherwise(F.col("customer_segment")).alias("segment"),

@@ -20,13 +20,16 @@ from quayside.functions.columns import (CLEAN_ORDER_STATUSES, cents, clean_order
 from quayside.operators.calendar import as_date, date_spine
 from quayside.operators.lines import clean_orders
 from quayside.operators.quality import enforce, rule_counts
-from quayside.session import new_work_dir
-from quayside.sinks.catalog import ensure_layer, load_typed_table
+from quayside.session import new_work_dir, table_path
+from quayside.sinks.catalog import ensure_layer, load_typed_table, store_by_key
 from quayside.sinks.files import write_parquet
 from quayside.sinks.named import write_named_files
+from quayside.sources.footers import extent
 from quayside.sources.schemas import DIM_CUSTOMER, ORDER_LINES
 from quayside.sources.tables import read_table
 
+KEYED_LAYER = "keyed_layer"
+
 ORDER_CHECKS = ["neg_totals", "bad_status"]
 
 
@@ -228,6 +231,25 @@ def gross_by_segment(spark: SparkSession, source_dir: str, start: str = "2025-10
     return spark.read.parquet(out)
 
 
+def gross_by_segment_keyed(spark: SparkSession, source_dir: str, start: str = "2025-10-01", end: str = "2025-10-15",
+                           buckets: int = 64) -> DataFrame:
+    """The figures of ``gross_by_segment`` from tables stored by customer, over which such reports need no shuffle.
+
+    Stored are each customer's daily totals, of which even the largest customer has few.
+    """
+    root = new_work_dir(spark, "keyed_tables")
+    ensure_layer(spark, KEYED_LAYER, f"{root}/{KEYED_LAYER}")
+    totals = _lines(spark, source_dir).where("customer_id is not null").groupBy("customer_id", "ds").agg(sum_money("total").alias("total"))
+    store_by_key(totals, f"{KEYED_LAYER}.customer_days", "customer_id", root, buckets)
+    store_by_key(read_table(spark, source_dir, "dim_customer"), f"{KEYED_LAYER}.dim_customer", "customer_id", root, buckets)
+    return gross_by_dimension_segment(spark.table(f"{KEYED_LAYER}.customer_days"), spark.table(f"{KEYED_LAYER}.dim_customer"), start, end)
+
+
+def lake_extent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of raw lines and their first and last day, from the file footers alone."""
+    return extent(spark, table_path(source_dir, "order_lines"), "ds")
+
+
 def scan_counts(spark: SparkSession, source_dir: str, since: str = "2023-10-03") -> DataFrame:
     """All raw lines, and lines on or after a cutoff day, counted in one pass."""
     return line_counts(_lines(spark, source_dir), since)
@@ -370,3 +392,5 @@ GROUP BY d.ds
 
 LOAD_ORDER_LINES_TABLE_SQL = "SELECT * FROM order_lines"
 LOAD_CUSTOMER_DIMENSION_SQL = "SELECT * FROM dim_customer"
+
+LAKE_EXTENT_SQL = "SELECT COUNT(*) AS rows, MIN(ds) AS first, MAX(ds) AS last FROM order_lines"

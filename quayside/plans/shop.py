@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import (CLEAN_SHOP_STATUSES, cents, is_one_of, month_label,
                                         sum_cents, sum_money)
-from quayside.operators.joins import salted_join
 from quayside.operators.ranking import rank_within_groups, top_k_per_group
 from quayside.sinks.files import write_parquet
 from quayside.session import new_work_dir
@@ -112,11 +111,10 @@ def status_audit(orders: DataFrame) -> DataFrame:
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows whose customer is NULL ('null_customer') or unknown ('unknown_customer').
 
-    Row-level anti join; customers with very many orders are split over
-    several tasks (``salted_join``).
+    A row-level anti join, in which adaptive execution splits customers with very many orders.
     """
     known = customers.select("customer_id").distinct()
-    orphans = salted_join(orders, known, "customer_id", "left_anti")
+    orphans = orders.join(known, "customer_id", "left_anti")
     return orphans.select(*orders.columns,
                           F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
                           .otherwise(F.lit("unknown_customer")).alias("reason"))

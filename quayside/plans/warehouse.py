@@ -54,16 +54,17 @@ def load_raw_layer(sales: DataFrame, products: DataFrame, root: str) -> DataFram
 
 
 def load_raw_layer_from_files(spark: SparkSession, sales_csv: str, products_json: str, root: str,
-                              sales_multiline: bool = False) -> DataFrame:
+                              sales_multiline: bool = False, distinct: bool = False) -> DataFrame:
     """Read the sales CSV (header, declared types) and the product JSON array, then load them.
 
     Sales rows hold ids, codes and dates, so the CSV is read line by line and
     a large export splits across tasks; a quoted line break in it fails the
-    load (FAILFAST) unless ``sales_multiline`` is set.
+    load (FAILFAST) unless ``sales_multiline`` is set.  With ``distinct``, rows equal in
+    every column are loaded once, so that a file delivered twice changes nothing.
     """
     sales = read_csv(spark, sales_csv, RETAIL_ORDERS, multiline=sales_multiline)
     products = read_json(spark, products_json, PRODUCT_INVENTORY, json_array=True)
-    return load_raw_layer(sales, products, root)
+    return load_raw_layer(sales.distinct(), products.distinct(), root) if distinct else load_raw_layer(sales, products, root)
 
 
 def revenue_by_category(sales: DataFrame, products_flat: DataFrame) -> DataFrame:
@@ -92,9 +93,12 @@ def build_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     return sorted_by_revenue(spark.table(f"{ANALYTICAL_LAYER}.revenue_by_category"))
 
 
-def run_etl(spark: SparkSession, sales_csv: str, products_json: str, root: str) -> DataFrame:
-    """Load the raw layer from files and, only if that succeeds, build and return the report."""
-    load_raw_layer_from_files(spark, sales_csv, products_json, root)
+def run_etl(spark: SparkSession, sales_csv: str, products_json: str, root: str, distinct: bool = False) -> DataFrame:
+    """Load the raw layer from files and, only if that succeeds, build and return the report.
+
+    With ``distinct``, rows loaded twice count once.
+    """
+    load_raw_layer_from_files(spark, sales_csv, products_json, root, distinct=distinct)
     return build_revenue_report(spark, root)
 
 

@@ -67,3 +67,20 @@ def load_typed_table(df: DataFrame, table: str, schema: T.StructType, root: str,
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
     _register(spark, table, schema, location)
     return location
+
+
+def store_by_key(df: DataFrame, table: str, key: str, root: str, buckets: int = 64) -> str:
+    """Store ``df`` as ``table`` in ``buckets`` files by a hash of ``key``, replacing earlier contents; returns the location.
+
+    Tables stored by the same key and number of buckets join, and are grouped by the key,
+    without a shuffle.  Choose enough buckets that one fits into a task.  All rows of a key
+    lie in one bucket, so store tables in which no key holds a large share of the rows.
+    """
+    spark = df.sparkSession
+    location = f"{root.rstrip('/')}/{table.replace('.', '/')}/v-{uuid.uuid4().hex[:12]}"
+    fresh = f"{table}__load_{uuid.uuid4().hex[:8]}"
+    # One task for each bucket: else every task would write a file into each of them.
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return location

@@ -9,6 +9,6 @@ def test_beats_majority_class_on_held_out_customers(spark, sf_dir, scratch):
     assert scores.count() == dim_rows
     metrics = activity_model.evaluate(scores)
     assert metrics["held_out"] > 0
-    assert metrics["auc"] > 0.6
-    assert metrics["accuracy"] >= metrics["majority_accuracy"] - 0.02
+    assert metrics["auc"] > 0.7
+    assert metrics["accuracy"] >= metrics["majority_accuracy"] + 0.1
     assert os.path.isdir(os.path.join(scratch, "model", "stages"))

@@ -67,6 +67,18 @@ def test_failed_load_stops_the_transform(spark, scratch):
         f.write("9999,BELL-05,not-a-number,2025-03-05,C1\n")
     with pytest.raises(Exception):
         warehouse.run_etl(spark, sales, products, f"{scratch}/layers2")
+    assert not os.path.exists(f"{scratch}/layers2/{warehouse.ANALYTICAL_LAYER}/revenue_by_category")
+
+
+def test_rows_loaded_again_count_once(spark, scratch):
+    sales, products = _sample_files(scratch)
+    once = warehouse.run_etl(spark, sales, products, f"{scratch}/a", distinct=True).collect()
+    assert once == warehouse.run_etl(spark, sales, products, f"{scratch}/a").collect()
+    for folder, name in ((sales, "sales.csv"), (products, "products.json")):
+        with open(f"{folder}/{name}") as f, open(f"{folder}/again-{name}", "w") as g:
+            g.write(f.read())
+    assert warehouse.run_etl(spark, sales, products, f"{scratch}/a", distinct=True).collect() == once
+    assert warehouse.run_etl(spark, sales, products, f"{scratch}/a").collect() != once
 
 
 def test_edge_rows(spark):
