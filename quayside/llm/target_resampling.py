@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.textbytes import LOWER, joined, slices
+from quayside.llm.textbytes import LOWER, joined, sequence_hashes, slices
 from quayside.session import ensure_checkpoint_dir
 from quayside.sources.tables import read_table
 
@@ -30,15 +30,22 @@ from quayside.sources.tables import read_table
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]] = False
 
+#: Bytes of text whose runs share a table, so that its slots stay in the processor's cache.
+SLICE_BYTES = 1 << 19
+
 #: Gains and scores are whole thousandths.
 SCALE = 1000
 
 
 @dataclass(frozen=True)
 class Runs:
-    """All runs of words in a batch: bytes ``start`` to ``end`` of ``data``, and the text each stands in."""
+    """All runs of words in a batch: bytes ``start`` to ``end`` of ``data``, and the text each stands in.
+
+    The key of a word is the xxhash64 of its bytes, and that of a longer run is drawn from its words' keys.
+    """
 
     data: np.ndarray
+    key: np.ndarray
     start: np.ndarray
     end: np.ndarray
     text: np.ndarray
@@ -57,11 +64,11 @@ def word_runs(column: pa.Array, longest: int) -> Runs:
     ends = np.flatnonzero(kept == 0x20)
     starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[: len(ends)]
     text = np.repeat(np.arange(len(words)), words)
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, kept.tobytes().split(b" ")[: len(ends)]), np.uint64, len(ends))
     spans = []
     for n in range(1, longest + 1):
-        last = np.arange(n - 1, len(ends))
-        last = last[text[last] == text[last - n + 1]]
-        spans.append((starts[last - n + 1], ends[last], text[last]))
+        first = np.flatnonzero(text[: len(text) - n + 1] == text[n - 1 :]) if n <= len(text) else np.zeros(0, np.int64)
+        spans.append((sequence_hashes(keys, n)[first] if n > 1 else keys, starts[first], ends[first + n - 1], text[first]))
     return Runs(kept, *(np.concatenate(x) for x in zip(*spans, strict=True)), words)
 
 
@@ -85,9 +92,7 @@ class RunTable:
     """Open-addressed table of a batch's distinct runs, with a bucket and a count in each slot."""
 
     def __init__(self, runs: Runs, buckets: int):
-        raw, size = runs.data.tobytes(), runs.end - runs.start
-        keys = np.fromiter((xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(runs.start.tolist(), runs.end.tolist(), strict=True)),
-                           np.uint64, len(size))
+        raw, size, keys = runs.data.tobytes(), runs.end - runs.start, runs.key
         room = 1 << (2 * len(size)).bit_length()
         owner = np.full(room, -1)
         #: The slot of each occurrence.
@@ -117,7 +122,7 @@ def bucket_totals(texts: DataFrame, buckets: int, longest: int) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             total += RunTable(word_runs(batch.column("text"), longest), buckets).bucket_counts(buckets)
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["bucket", "runs"])
@@ -157,7 +162,7 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 25, least_words
     gains = bucket_gains(bucket_totals(docs, buckets, longest), bucket_totals(target, buckets, longest))
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             runs = word_runs(batch.column("text"), longest)
             table = RunTable(runs, buckets)
             gathered = gains[table.buckets][table.slots]
