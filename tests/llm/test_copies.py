@@ -92,6 +92,31 @@ def test_vector_links_match_all_pairs(spark):
     assert [found[i].n_links for i, _ in rows] == list(near.sum(1) - 1)
 
 
+def test_codes_leave_few_pairs_to_compare_exactly():
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((1000, 64))
+    near = base + rng.uniform(0.02, 0.5, (1000, 1)) * rng.standard_normal((1000, 64))
+    unit = np.concatenate([base, near])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    turns = embedding_dedup.rotations(64, 7, 22)
+    pairs = set(zip(*embedding_dedup.undecided_pairs(*embedding_dedup.encoded(unit, turns), turns, 0.9, 0, 2000), strict=True))
+    linked = set(zip(*np.nonzero(unit @ unit.T >= 0.9), strict=True))
+    assert len(linked) > 3000 and linked <= pairs
+    assert len(pairs) < 0.002 * 2000**2
+
+
+def test_estimates_are_unbiased():
+    rng = np.random.default_rng(7)
+    a, b = rng.standard_normal((2, 64))
+    a /= np.linalg.norm(a)
+    b = 0.6 * a + 0.8 * (b - (b @ a) * a) / np.linalg.norm(b - (b @ a) * a)
+    turns = np.stack([embedding_dedup.rotation(64, r) for r in range(400)])
+    codes, factors = embedding_dedup.encoded(np.stack([a, b]), turns)
+    signs = np.unpackbits(codes, axis=1).reshape(2, 400, 64) * 2.0 - 1
+    back = np.einsum("nri,rij->nrj", signs / (8 * factors[:, :, None]), turns).mean(1)
+    assert abs(back[0] @ b - 0.6) < 0.02 and abs(back[1] @ a - 0.6) < 0.02
+
+
 def test_buckets_have_the_least_padding():
     lengths, counts = np.array([1, 2, 5, 6, 9]), np.array([4, 1, 3, 3, 2])
     padding = lambda bounds: sum(c * (min(b for b in bounds if b >= n) - n) for n, c in zip(lengths, counts, strict=True))
