@@ -71,17 +71,19 @@ class NoticeSearch:
     def matches(self, words: str, begins: Iterable[tuple[int, str]]) -> Iterator[tuple[str, int, int, int]]:
         """(label, start, end, edits) of the notices around the candidates, none twice."""
         done: dict[str, int] = {}
-        for start, label in sorted(begins):
+        # The regex library allows no extra character right where a search starts, hence a space before the first word.
+        words = " " + words
+        for start, label in sorted((start + 1, label) for start, label in begins):
             pattern, size, edits = self.patterns[label]
-            low = max(start - edits, done.get(label, 0))
+            low = max(start - edits - 1, done.get(label, 0))
             if low > start + edits:
                 continue
             # One more character on either side shows whether a word ends there.
-            if hit := pattern.search(words, max(0, low), min(len(words), start + size + 2 * edits)):
+            if hit := pattern.search(words, max(0, low), min(len(words), start + size + 2 * edits + 1)):
                 if hit.end() < len(words) and words[hit.end()] != " ":
                     continue
                 done[label] = hit.end()
-                yield label, hit.start(), hit.end(), sum(hit.fuzzy_counts)
+                yield label, hit.start() - 1, hit.end() - 1, sum(hit.fuzzy_counts)
 
 
 def scanned(batches: Iterator[pa.RecordBatch], phrases: Mapping[str, str], notices: Mapping[str, str]) -> Iterator[pa.RecordBatch]:

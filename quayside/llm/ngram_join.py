@@ -51,10 +51,11 @@ def ngram_sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
 
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
-    """N-grams in at least ``COMMON_SHARE`` of the texts, ascending.
+    """N-grams in about ``COMMON_SHARE`` of the texts or more, ascending.
 
-    Each part of the corpus reports those that reach the share in it, which every
-    n-gram with that share of the whole does somewhere.  The result has at most the
+    Each part of the corpus reports those that reach the share in it.  Where an n-gram is
+    rarer it goes unreported, so one near the share may be missing; results do not
+    depend on which n-grams are listed.  The list has at most the
     mean number of n-grams in a text, divided by the share.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
