@@ -1,14 +1,17 @@
 """Removal of long passages that already stand earlier in the corpus.
 
-Only matches of at least ``length`` bytes count, so it is enough to compare windows
-of exactly that length: a window stands earlier if an equal one begins at a smaller
-place.  The corpus is cut such that equal windows stay together:
+A longest-previous-factor array says for each place of a text how long a match of what
+follows begins at a smaller place.  Where it reaches ``length`` bytes, these bytes go; the
+first copy stays.  The array comes from the suffixes in sorted order: the longest earlier
+match of a suffix is the nearest one before or after it that begins at a smaller place.
+
+The corpus is cut such that suffixes that agree on ``length`` bytes, a window, stay together:
 
 1. Each window of ``length`` bytes has an anchor, its short substring with the
    smallest hash, which equal windows share.  Places whose anchor occurs once in the
    corpus can match nothing and are dropped.
 2. What is left are regions, the neighbouring windows with one anchor.  They are dealt
-   out by anchor, and each task sorts the windows of its regions that may be equal.
+   out by anchor, and each task builds the array for the suffixes of its regions.
 3. The windows found to stand earlier are joined up and cut out of their texts.
 
 Equal regions are reduced to the first one before they are sent, and regions of a
@@ -67,23 +70,50 @@ def anchored_regions(data: np.ndarray, starts: np.ndarray, length: int) -> tuple
     return hashes[chosen[new]], windows[new], windows[np.concatenate([new[1:], [len(windows)]]) - 1]
 
 
-def stands_earlier(windows: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For windows of equal length, whether the same bytes begin at a smaller place too.
+def suffix_order(windows: np.ndarray, same: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(suffixes by their first bytes and then by place, bytes that each has in common with the one before it).
 
-    ``windows`` is a matrix of bytes and ``order`` each one's place.  The windows are sorted
-    by their bytes and then by place, so of equal ones all but those at the first place
-    stand earlier.
+    ``windows`` is the matrix of each suffix's first bytes, which are all that counts here.
+    ``same`` numbers them such that equal windows share a number, so each is sorted once.
+    """
+    width = windows.shape[1]
+    _, one, same = np.unique(same, return_index=True, return_inverse=True)
+    distinct = np.ascontiguousarray(windows[one])
+    by_bytes = np.argsort(distinct.view(f"S{width}").ravel(), kind="stable")
+    rank = np.empty(len(one), np.int64)
+    rank[by_bytes] = np.arange(len(one))
+    ordered = distinct[by_bytes]
+    differ = ordered[1:] != ordered[:-1]
+    steps = np.concatenate([[0], np.where(differ.any(1), differ.argmax(1), width)])
+    order = np.lexsort((place, rank[same]))
+    own = rank[same][order]
+    return order, np.where(np.diff(own, prepend=-1) == 0, width, steps[own])
+
+
+def longest_previous_factors(place: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For suffixes in suffix order, the length of the longest match that begins at a smaller place.
+
+    ``common`` is what each has in common with the suffix before it.  The longest earlier
+    match of a suffix is the nearest one in suffix order, on either side, whose place is
+    smaller.
     """
-    out = np.zeros(len(windows), bool)
-    if len(windows) < 2:
-        return out
-    text = np.ascontiguousarray(windows).view(f"S{windows.shape[1]}").ravel()
-    by_place = np.argsort(order, kind="stable")
-    suffixes = by_place[np.argsort(text[by_place], kind="stable")]
-    same = text[suffixes[1:]] == text[suffixes[:-1]]
-    begins = np.concatenate([[True], ~same])
-    first = order[suffixes[np.flatnonzero(begins)]][np.cumsum(begins) - 1]
-    out[suffixes] = order[suffixes] > first
+    most = common.max(initial=0)
+    out = np.full(len(place), most)
+    # After a smaller place with the most in common there is nothing to search, and that place serves all others as well.
+    left = np.flatnonzero((common < most) | (np.diff(place, prepend=len(place)) <= 0))
+    lengths = [0] * len(left)
+    # Suffixes that wait for a smaller place after them: (number, place, common with the one below, with the nearest smaller place before).
+    waiting: list[tuple[int, int, int, int]] = []
+    for k, (at, shared) in enumerate(zip([*place[left].tolist(), -1], [*common[left].tolist(), 0], strict=True)):
+        while waiting and waiting[-1][1] > at:
+            suffix, _, below, before = waiting.pop()
+            lengths[suffix] = max(before, shared)
+            shared = min(below, shared)
+        before = shared if waiting else 0
+        if waiting and waiting[-1][1] == at:  # rows that share a doc_id stand at one place
+            before = min(shared, waiting[-1][3])
+        waiting.append((k, at, shared, before))
+    out[left] = lengths
     return out
 
 
@@ -96,7 +126,7 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     region = np.repeat(np.arange(len(regions)), counts)
     offset = np.arange(len(region)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = starts[region] + offset
-    # Only windows whose hash occurs again can match, so only these are sorted.
+    # Only suffixes whose first bytes occur again can match that far, so only these are sorted.
     _, same, often = np.unique(span_hashes(prefix_sums(data), at, at + length), return_inverse=True, return_counts=True)
     some = np.flatnonzero(often[same] > 1)
     place = np.lexsort((lows[region[some]] + offset[some], docs[region[some]]))
@@ -104,7 +134,10 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     sorted_docs, sorted_at = docs[region[some]][place], (lows[region[some]] + offset[some])[place]
     number[place] = np.cumsum(np.concatenate([[0], (np.diff(sorted_docs) != 0) | (np.diff(sorted_at) != 0)])[: len(some)])
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
-    found = some[stands_earlier(windows[at[some]], number)]
+    order, common = suffix_order(windows[at[some]], same[some], number)
+    factors = np.zeros(len(some), np.int64)
+    factors[order] = longest_previous_factors(number[order], common)
+    found = some[factors >= length]
     new = np.ones(len(found), bool)
     new[1:] = (np.diff(found) != 1) | (np.diff(region[found]) != 0)
     first = np.flatnonzero(new)

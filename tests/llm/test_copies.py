@@ -67,6 +67,20 @@ def test_passages_match_brute_force(spark):
     assert [r.text or "" for r in cut.orderBy("doc_id").collect()] == [e.decode("utf-8", "ignore") for e in expected]
 
 
+def test_previous_factors_match_brute_force():
+    for _ in range(40):
+        text = bytes(draw.choice(b"ab") for _ in range(60)) + b"\0" * 12
+        width, count = 12, 60
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), width)[:count]
+        place = np.array([draw.randrange(40) for _ in range(count)])  # some share a place
+        same = np.unique(windows, axis=0, return_inverse=True)[1].ravel()
+        order, common = suffix_dedup.suffix_order(windows, same, place)
+        assert [bytes(windows[i]) for i in order] == sorted(map(bytes, windows))
+        shared = lambda a, b: next((k for k in range(width) if windows[a][k] != windows[b][k]), width)
+        expected = [max((shared(i, j) for j in range(count) if place[j] < place[i]), default=0) for i in order]
+        assert suffix_dedup.longest_previous_factors(place[order], common).tolist() == expected
+
+
 def test_common_anchors_are_cut_into_windows(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "ARRAY_REGIONS", 5)
     monkeypatch.setattr(suffix_dedup, "CUT_ANCHORS", 1000)
