@@ -39,6 +39,8 @@ ANCHOR = 24
 ARRAY_REGIONS = 20_000
 #: At most so many anchors are cut, which bounds the list of them.
 CUT_ANCHORS = 50_000
+#: Parts over which the repeated rows of an anchor are spread.
+SPREAD = 1024
 #: Bytes of text cut at once.
 CUT_BYTES = 8 << 20
 
@@ -155,12 +157,16 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
             data, starts = joined(batch.column("text"))
             hashes, first, last = anchored_regions(data, starts, length)
             doc = np.searchsorted(starts, first, "right") - 1
+            _, one, same, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            part = 1 + np.arange(len(hashes)) % SPREAD
+            part[one] = 0
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(doc)), pa.array(first - starts[doc]),
-                 pa.array((last - first).astype(np.int32))], ["anchor", "doc_id", "low", "more"])
+                 pa.array((last - first).astype(np.int32)), pa.array(part.astype(np.int32)), pa.array(times[same] > 1)],
+                ["anchor", "doc_id", "low", "more", "part", "shared"])
 
     rows = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        anchors, "anchor bigint, doc_id bigint, low bigint, more int")
+        anchors, "anchor bigint, doc_id bigint, low bigint, more int, part int, shared boolean")
     shared = _shared(rows)
     places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "low", "more")).alias("places"))
 
@@ -203,8 +209,14 @@ def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose anchor occurs more than once."""
-    return rows.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where("times > 1").drop("times")
+    """The rows whose anchor occurs more than once.
+
+    An anchor that a batch of texts holds several times is known to be shared.  Only the
+    first of these rows (part 0) is counted with those of other batches, and the rest are
+    spread, so a very common anchor does not fill one task.
+    """
+    times = F.count("*").over(Window.partitionBy("anchor", "part"))
+    return rows.withColumn("times", times).where("shared or times > 1").drop("times", "part", "shared")
 
 
 def kept_bytes(text: str | None, ranges: list[dict] | None) -> tuple[bytes, bytes, int]:
