@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def free_names(df: DataFrame, *names: str) -> list[str]:
-    """``names``, each with underscores in front until no column of ``df`` has it in any letter case."""
+    """``names`` with underscores in front until none is a column of ``df`` (in any letter case)."""
     taken = {c.lower() for c in df.columns}
-    return [next(n for n in ("_" * i + name for i in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        out.append(name)
+    return out
