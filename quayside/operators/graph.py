@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 
 from quayside.session import ensure_checkpoint_dir
 
+#: Edges or choices in one file of a checkpoint.
+ROWS_PER_FILE = 200_000
+
+
+def _saved(df: DataFrame, most_rows: int) -> DataFrame:
+    """A checkpoint of ``df``, which has at most so many rows, in no more files than they fill.
+
+    The graph shrinks each round; files for every shuffle partition would soon hold a few
+    rows each, and cost a task each time they are read.
+    """
+    files = most_rows // ROWS_PER_FILE + 1
+    few = files < int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.coalesce(files) if few else df).checkpoint()
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node in ``edges`` (columns a and b, of one type).
@@ -28,24 +42,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.coalesce("a", "b").alias("a"), F.coalesce("b", "a").alias("b")).distinct().checkpoint()
     live = saved.where("a <> b")
     choices = []
-    while not live.isEmpty():
+    while size := live.count():
         ranked = lambda c, r=len(choices): F.struct(F.xxhash64(F.lit(r), c).alias("rank"), F.col(c).alias("node"))
         both = live.select("a", "b").union(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        chosen = (both.groupBy("a").agg(F.min(ranked("b")).alias("near"))
-                  .select(F.col("a").alias("node"), F.least(ranked("a"), "near")["node"].alias("next")).checkpoint())
+        chosen = _saved(both.groupBy("a").agg(F.min(ranked("b")).alias("near"))
+                        .select(F.col("a").alias("node"), F.least(ranked("a"), "near")["node"].alias("next")), 2 * size)
         left, right = (chosen.select(F.col("node").alias(c), F.col("next").alias(f"next_{c}")) for c in "ab")
-        live = (live.join(left, "a").join(right, "b").select(F.least("next_a", "next_b").alias("a"),
-                                                             F.greatest("next_a", "next_b").alias("b"))
-                .where("a <> b").distinct().checkpoint())
-        choices.append(chosen)
+        live = _saved(live.join(left, "a").join(right, "b").select(F.least("next_a", "next_b").alias("a"),
+                                                                   F.greatest("next_a", "next_b").alias("b"))
+                      .where("a <> b").distinct(), size)
+        choices.append((chosen, 2 * size))
     nodes = saved.select(F.col("a").alias("node")).union(saved.select("b")).distinct()
     if not choices:
         return nodes.select("node", F.col("node").alias("component"))
-    roots = choices.pop().withColumnRenamed("next", "root")
+    roots = choices.pop()[0].withColumnRenamed("next", "root")
     while choices:
         further = roots.select(F.col("node").alias("next"), "root")
-        roots = choices.pop().join(further, "next", "left").select("node", F.coalesce("root", "next").alias("root"))
-    roots = roots.checkpoint()
+        chosen, size = choices.pop()
+        # Saved at each step: one plan for all steps would grow with their number, and the driver's memory with it.
+        roots = _saved(chosen.join(further, "next", "left").select("node", F.coalesce("root", "next").alias("root")), size)
     # A node whose choice was itself in the last round it took part in is its own root.
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     named = roots.join(smallest, "root").select("node", "component")
