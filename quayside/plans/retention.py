@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import cents
 from quayside.operators.calendar import as_date
+from quayside.operators.lines import distinct_lines_by_order
 from quayside.session import new_work_dir
 from quayside.sinks.catalog import ensure_layer, replace_table
 from quayside.sources.tables import read_table
@@ -51,9 +52,9 @@ def refreshed_dimension(dim_customer: DataFrame, order_lines: DataFrame, as_of:
     lines.  Customers without orders get 0 orders and value, no dates, and are inactive.
     """
     day = F.lit(as_date(as_of))
-    orders = (order_lines.where(F.col("ds") <= day).repartition("order_id").distinct()  # both aggregates reuse the partitioning
-              .groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.sum(cents("item_price")).alias("value"),
-                                       F.max("ds").alias("newest")))
+    orders = (distinct_lines_by_order(order_lines.where(F.col("ds") <= day), "customer_id", "item_price", "ds").groupBy("order_id")
+              .agg(F.min("customer_id").alias("customer_id"), F.sum(cents("item_price")).alias("value"),
+                   F.max("ds").alias("newest")))
     totals = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("_orders"), F.coalesce(F.sum("value"), F.lit(0)).alias("_value"),
                    F.max("newest").alias("_newest")))
