@@ -141,3 +141,26 @@ def test_encoding_counts_and_decoding_match_the_library(spark, unigram):
     counts = token_counts.count_tokens(docs, table).orderBy("doc_id").collect()
     assert [r.n_tokens for r in counts] == [len(r.tokens) for r in rows]
     assert piece_lattice.encode(docs.where("false"), table).count() == 0 == token_counts.count_tokens(docs.where(F.lit(False)), table).count()
+
+
+def test_lattices_of_long_texts_stay_in_their_tasks(spark, unigram):
+    table = pieces.read_pieces(unigram)
+    draw = random.Random(3)
+    texts = ["".join(draw.choice("there abcé") for _ in range(3000)), "there" * 700, "\0é \0"]
+    encoded = piece_lattice.encode(documents(spark, texts), table)
+    assert "Exchange" not in encoded._jdf.queryExecution().toString()
+
+    def best(text):
+        """(score, -ids) of the best split, by plain dynamic programming."""
+        marked = "▁" + text.replace(" ", "▁")
+        paths = [(0.0, 0)]
+        for end in range(1, len(marked) + 1):
+            letter = marked[end - 1]
+            known = [(marked[start:end], start) for start in range(max(0, end - 4), end) if marked[start:end] in table.scores]
+            paths.append(max([(paths[start][0] + table.scores[piece], paths[start][1] - 1) for piece, start in known]
+                             + [(paths[-1][0] + table.unknown_score, paths[-1][1] - len(letter.encode()))] * (letter not in table.scores)))
+        return paths[-1]
+
+    rows = piece_lattice.decode(encoded, table).orderBy("doc_id").collect()
+    assert [r.decoded for r in rows] == texts
+    assert [len(r.tokens) for r in rows] == [-best(t)[1] for t in texts]
