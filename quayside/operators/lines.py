@@ -9,6 +9,9 @@ from quayside.functions.columns import clean_order_status
 
 ORDER_KEY = "order_id"
 
+#: Lines that one task deduplicates; their hash tables take some hundred bytes a line.
+LINES_PER_TASK = 500_000
+
 
 def distinct_lines_by_order(order_lines: DataFrame, *columns: str) -> DataFrame:
     """Repeated order lines taken once, hash-partitioned by ``order_id``.
@@ -19,8 +22,14 @@ def distinct_lines_by_order(order_lines: DataFrame, *columns: str) -> DataFrame:
     hash partitioning on ``order_id`` already provides.  So one shuffle serves
     both the deduplication and any later aggregation by order (or by any key
     set that contains ``order_id``), instead of one shuffle for each.
+
+    The lines are counted first, since the number of tasks follows from it.  Left to
+    Spark, partitions are merged by their compressed size, which says little about the
+    memory that the lines take.
     """
-    return order_lines.select(ORDER_KEY, "item_id", *columns).repartition(ORDER_KEY).dropDuplicates()
+    spark = order_lines.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-order_lines.count() // LINES_PER_TASK))
+    return order_lines.select(ORDER_KEY, "item_id", *columns).repartition(tasks, ORDER_KEY).dropDuplicates()
 
 
 def clean_orders(order_lines: DataFrame) -> DataFrame:
