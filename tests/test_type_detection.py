@@ -1,5 +1,7 @@
 """Types detected in CSV exports; the values are made up for the test."""
 
+import glob
+
 from quayside.plans.type_detection import load_untyped_csv
 from quayside.sinks.files import write_csv
 
@@ -17,3 +19,10 @@ def test_one_misfit_rules_a_type_out(spark, scratch):
     stored = spark.table("detected.odd_values")
     assert [t for _, t in stored.dtypes] == ["bigint", "double", "double", "date", "timestamp_ntz", "string", "string"]
     assert stored.where("day is null").count() == 1 and stored.agg({"whole": "sum"}).first()[0] == -1
+
+
+def test_large_exports_are_split_over_files(spark, scratch):
+    write_csv(spark.range(1000).selectExpr("id", "'two\nlines' as text").coalesce(1), f"{scratch}/csv", rows_per_file=100)
+    assert len(glob.glob(f"{scratch}/csv/*.csv")) == 10
+    found = load_untyped_csv(spark, f"{scratch}/csv", "detected.split", scratch, multiline=True)
+    assert [(r.detected_type, r.filled) for r in found.orderBy("position").collect()] == [("bigint", 1000), ("string", 1000)]
