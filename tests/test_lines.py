@@ -19,3 +19,9 @@ def test_tasks_follow_the_number_of_lines(order_lines):
     values = baskets.values_per_order(order_lines)
     assert values.rdd.getNumPartitions() == 60
     assert {(r.lines, r.item_sum, r.consistent) for r in values.collect()} == {(3, 7.5, True)} and values.count() == 1000
+
+
+def test_daily_values_keep_the_tasks_of_their_orders(order_lines):
+    gross = baskets.daily_true_gross(baskets.values_per_order(order_lines))
+    assert "hashpartitioning(order_id#" in (plan := gross._jdf.queryExecution().toString()) and ", 60), REPARTITION_BY_NUM" in plan
+    assert {(r.orders, r.lines, r.order_value) for r in gross.collect()} == {(10, 30, 75.0)}
