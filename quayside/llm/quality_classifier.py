@@ -24,6 +24,9 @@ from quayside.sources.tables import read_table
 
 LEVEL = 1
 
+#: Dictionaries merged at once, and the steps from 0 to 1 in which measures of texts are counted.
+MERGED, CELLS = 64, 500
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -79,37 +82,70 @@ def dictionary(texts: list[bytes], size: int) -> bytes:
     return zstandard.train_dictionary(size, samples, d=8, steps=4, split_point=1.0, level=LEVEL).as_bytes()
 
 
-def fit_quality_model(labelled: DataFrame, sample_texts: int = 1500, sample_bytes: int = 16 << 20,
+def _dictionaries(texts: DataFrame, groups: dict[int, int], size: int) -> dict[int, bytes]:
+    """A dictionary of each ``quality`` from all rows of ``texts`` (quality, order, raw), split into so many groups.
+
+    Each group gives a dictionary of its own.  These are merged, up to ``MERGED`` at a time, until the driver can merge the rest.
+    """
+    def trained(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("order", "ascending"), ("raw", "ascending")])
+        return pa.table({"quality": rows["quality"][:1], "order": rows["order"][:1], "part": rows["part"][:1],
+                         "raw": pa.array([dictionary(rows["raw"].to_pylist(), size)], pa.binary())})
+
+    number = F.when(F.col("quality") == 1, groups[1]).otherwise(groups[0])
+    parts, most = texts.withColumn("part", F.pmod(F.xxhash64("order"), number)), max(groups.values())
+    while True:
+        parts = parts.select("quality", "order", "part", "raw").groupBy("quality", "part").applyInArrow(
+            trained, "quality int, order bigint, part bigint, raw binary")
+        if most <= MERGED:
+            break
+        most = -(-most // MERGED)
+        parts = parts.withColumn("part", F.col("part") % most)
+    found = parts.orderBy("part").collect()
+    return {label: dictionary([bytes(r.raw) for r in found if r.quality == label], size) for label in (0, 1)}
+
+
+def fit_quality_model(labelled: DataFrame, sample_texts: int = 8192, sample_bytes: int = 16 << 20,
                       dictionary_bytes: int = 112_640) -> QualityModel | None:
-    """Model from rows of (doc_id, text, quality 0 or 1); None unless both labels have two texts.
+    """Model from all rows of (doc_id, text, quality 0 or 1); None unless both labels have two texts.
 
-    Each label gives at most ``sample_texts`` texts, the first by a hash, and of these as
-    many as ``sample_bytes`` bytes hold, but two at least: this bound keeps the sample
-    small enough for the driver, and texts of any length are learned from.  Every other text of the sample builds the dictionary, the rest fits
-    the curve.  There each label counts by its share of all rows, however many of them
-    were drawn; a column ``stands_for`` says how many texts a row stands for, if not one.
+    Half of each label's texts build its dictionary, in groups of about ``sample_texts`` texts or
+    ``sample_bytes`` bytes whose dictionaries are merged.  The other half fits the curve: their measures are
+    counted in small cells, so the fit sees every text and the driver a table of bounded size.  A column
+    ``stands_for`` says how many texts a row stands for, if not one.
     """
     stands_for = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
     rows = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") > 0)).select(
-        "quality", "text", F.xxhash64("doc_id", "text").alias("order"), F.octet_length("text").alias("size"), stands_for.alias("stands_for")).persist()
-    total_of = {r.quality: r.total for r in rows.groupBy("quality").agg(F.sum("stands_for").alias("total")).collect()}
-    texts: dict[int, list[bytes]] = {}
-    for label in (0, 1):
-        of_label = rows.where(F.col("quality") == label)
-        # The sizes tell how many texts fit before any text is fetched.
-        drawn = of_label.select("order", "size").orderBy("order").limit(sample_texts).collect()
-        count = min(len(drawn), max(2, int(np.searchsorted(np.cumsum([r["size"] for r in drawn]), sample_bytes, "right"))))
-        found = of_label.where(F.col("order") <= drawn[count - 1].order).orderBy("order").limit(count) if count else of_label.limit(0)
-        texts[label] = [r.text.encode() for r in found.select("text").collect()]
-    rows.unpersist()
-    if min(len(t) for t in texts.values()) < 2:
+        F.col("quality").cast("int").alias("quality"), F.encode("text", "UTF-8").alias("raw"), F.xxhash64("doc_id", "text").alias("order"),
+        stands_for.cast("double").alias("stands_for"))
+    of = {r.quality: r for r in rows.groupBy("quality").agg(
+        F.count("*").alias("texts"), F.sum(F.octet_length("raw")).alias("size"), F.min("order").alias("least"), F.max("order").alias("most"),
+        F.percentile_approx("order", 0.5).alias("middle")).collect()}
+    if len(of) < 2 or any(r.least == r.most for r in of.values()):
         return None
-    content = {label: dictionary(found[::2], dictionary_bytes) for label, found in texts.items()}
-    sizes = _Sizes(content[1], content[0])
-    x = np.array([sizes.measures(t) for label in (0, 1) for t in texts[label][1::2]])
-    y = np.array([label for label in (0, 1) for _ in texts[label][1::2]], float)
-    counts = np.array([total_of[label] / len(texts[label][1::2]) for label in y])
-    counts /= counts.mean()
+    # Hashes are spread evenly around 0; of few texts, the middle one makes sure that either half has some.
+    middle = {label: 0 if r.texts > 1000 else min(r.middle, r.most - 1) for label, r in of.items()}
+    builds = F.col("order") <= F.when(F.col("quality") == 1, middle[1]).otherwise(middle[0])
+    groups = {label: int(max(1, r.texts / 2 / sample_texts, min(r.texts / 2, r.size / 2 / sample_bytes))) for label, r in of.items()}
+    content = _dictionaries(rows.where(builds).select("quality", "order", "raw"), groups, dictionary_bytes)
+
+    held = labelled.sparkSession.sparkContext.broadcast(content)  # of bounded size
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = _Sizes(held.value[1], held.value[0])
+        for batch in batches:
+            found = np.array([sizes.measures(t.as_py())[:2] for t in batch.column("raw")]).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column("quality"), batch.column("stands_for"), pa.array(found[:, 0]), pa.array(found[:, 1])],
+                                             ["quality", "stands_for", "gain", "shrunk"])
+
+    cells = (rows.where(~builds).select("quality", "stands_for", "raw")
+             .mapInArrow(measured, "quality int, stands_for double, gain double, shrunk double")
+             .groupBy("quality", F.floor(F.col("gain") * CELLS).alias("a"), F.floor(F.col("shrunk") * CELLS).alias("b"))
+             .agg(F.count("*").alias("texts"), F.sum("stands_for").alias("weight"), F.avg("gain").alias("gain"), F.avg("shrunk").alias("shrunk"))
+             .orderBy("quality", "a", "b").toPandas())
+    x = np.column_stack([cells.gain, cells.shrunk, cells.shrunk**2])
+    y, counts = cells.quality.to_numpy(float), cells.weight.to_numpy(float)
+    counts = counts * (cells.texts.sum() / counts.sum())
     means = np.average(x, 0, counts)
     scales = np.sqrt(np.average((x - means) ** 2, 0, counts)) + 1e-9
     return QualityModel(content[1], content[0], tuple(means), tuple(scales), tuple(_fitted((x - means) / scales, y, counts)))
@@ -146,19 +182,21 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 3000) -> DataFrame:
-    """(doc_id, text, quality, stands_for) of documents that a model may learn from; labels that disagree are left out.
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int | None = None) -> DataFrame:
+    """(doc_id, text, quality, stands_for) of all documents that a model may learn from; labels that disagree are left out.
 
-    At most ``most`` documents of each label are drawn, by a hash of doc_id, before any
-    text is read, so the drawn ids are few enough to broadcast.  Each stands for
-    ``stands_for`` documents of its label.
+    With ``most``, only so many documents of each label are drawn, by a hash of doc_id.
+    Each stands for ``stands_for`` documents of its label.
     """
     agreed = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most and doc_id is not null").drop("most").where(~held_out()))
-    good, bad = (agreed.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for q in (1, 0))
-    shares = agreed.groupBy("quality").agg((F.count("*") / F.least(F.count("*"), F.lit(most))).alias("stands_for"))
-    drawn = good.union(bad).join(F.broadcast(shares), "quality")
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "quality", "stands_for")
+    if most is None:
+        drawn = agreed.withColumn("stands_for", F.lit(1.0))
+    else:
+        good, bad = (agreed.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for q in (1, 0))
+        shares = agreed.groupBy("quality").agg((F.count("*") / F.least(F.count("*"), F.lit(most))).alias("stands_for"))
+        drawn = good.union(bad).join(F.broadcast(shares), "quality")
+    return docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "quality", "stands_for")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,6 +221,8 @@ def keep_good_documents(docs: DataFrame, labelled: DataFrame, most_lost: float =
     if model is None:
         return docs
     good = with_score(labelled.where(kept_out & (F.col("quality") == 1) & (F.length("text") > 0)).select("text"), model)
+    # In steps of a millionth, so that no task holds more than a million different scores.
+    good = good.select((F.floor(F.col("score") * 1_000_000) / 1_000_000).alias("score"))
     least_score = good.agg(F.expr(f"percentile_disc({most_lost}) within group (order by score)")).first()[0]
     if least_score is None:
         return docs

@@ -69,6 +69,18 @@ def test_scores_do_not_depend_on_how_many_texts_are_drawn(spark):
         assert abs(mean - 0.8) < 0.08
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    labelled = quality_classifier.labelled_texts(docs, labels)
+    assert labelled.count() == docs.where(~quality_classifier.held_out()).count() > 7000
+    # Each phrase stands in one text of many. The dictionaries are merged from several groups.
+    texts = [(i, f"{'good' if i % 2 else 'bad'} phrase number {i}.", i % 2) for i in range(4000)]
+    model = quality_classifier.fit_quality_model(spark.createDataFrame(texts, "doc_id int, text string, quality int"), sample_texts=100)
+    for content, label in ((model.good, 1), (model.bad, 0)):
+        assert 900 < sum(t.encode() in content for _, t, q in texts if q == label) < 1100
+
+
 def test_long_texts_are_learned_from(spark):
     texts = [" ".join([t] * 150) for t in good_and_bad(24)]
     assert min(map(len, texts)) > 45_000
