@@ -25,3 +25,9 @@ def test_daily_values_keep_the_tasks_of_their_orders(order_lines):
     gross = baskets.daily_true_gross(baskets.values_per_order(order_lines))
     assert "hashpartitioning(order_id#" in (plan := gross._jdf.queryExecution().toString()) and ", 60), REPARTITION_BY_NUM" in plan
     assert {(r.orders, r.lines, r.order_value) for r in gross.collect()} == {(10, 30, 75.0)}
+
+
+def test_quantiles_see_each_order_once(order_lines):
+    [row] = baskets.order_value_quantiles(baskets.values_per_order(order_lines)).collect()
+    assert (row.orders, row.p50, row.p99) == (1000, 7.5, 7.5)
+    assert ", 60), REPARTITION_BY_NUM" in baskets.order_value_quantiles(baskets.values_per_order(order_lines))._jdf.queryExecution().toString()
