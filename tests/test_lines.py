@@ -31,3 +31,9 @@ def test_quantiles_see_each_order_once(order_lines):
     [row] = baskets.order_value_quantiles(baskets.values_per_order(order_lines)).collect()
     assert (row.orders, row.p50, row.p99) == (1000, 7.5, 7.5)
     assert ", 60), REPARTITION_BY_NUM" in baskets.order_value_quantiles(baskets.values_per_order(order_lines))._jdf.queryExecution().toString()
+
+
+def test_item_sales_count_copies_once(order_lines):
+    sales = baskets.item_sales(order_lines)
+    assert ", 60), REPARTITION_BY_NUM" in sales._jdf.queryExecution().toString()
+    assert {(r.item_id, r.orders, r.revenue) for r in sales.collect()} == {(i, 1000, 2500.0) for i in range(3)}
