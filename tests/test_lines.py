@@ -37,3 +37,11 @@ def test_item_sales_count_copies_once(order_lines):
     sales = baskets.item_sales(order_lines)
     assert ", 60), REPARTITION_BY_NUM" in sales._jdf.queryExecution().toString()
     assert {(r.item_id, r.orders, r.revenue) for r in sales.collect()} == {(i, 1000, 2500.0) for i in range(3)}
+
+
+def test_refreshed_dimension_counts_copies_once(spark, order_lines):
+    customers = spark.sql("select 5L as customer_id, 0L as total_orders, 0D as lifetime_value, 0D as average_order_value, "
+                          "date'2020-01-01' as last_order_date, 0 as days_since_last_order, false as is_active")
+    refreshed = retention.refreshed_dimension(customers, order_lines, "2025-01-31")
+    assert ", 60), REPARTITION_BY_NUM" in refreshed._jdf.queryExecution().toString()
+    assert [(r.total_orders, r.lifetime_value, r.days_since_last_order) for r in refreshed.collect()] == [(10, 75.0, 30)]
