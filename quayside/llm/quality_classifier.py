@@ -101,10 +101,14 @@ def _dictionaries(texts: DataFrame, groups: dict[int, int], size: int) -> dict[i
             break
         most = -(-most // MERGED)
         parts = parts.withColumn("part", F.col("part") % most)
-    found = parts.orderBy("part").collect()
+    found = sorted(parts.collect(), key=lambda r: r.part)  # sorted by Spark, all groups would be trained twice
     return {label: dictionary([bytes(r.raw) for r in found if r.quality == label], size) for label in (0, 1)}
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def fit_quality_model(labelled: DataFrame, sample_texts: int = 8192, sample_bytes: int = 16 << 20,
                       dictionary_bytes: int = 112_640) -> QualityModel | None:
     """Model from all rows of (doc_id, text, quality 0 or 1); None unless both labels have two texts.
@@ -112,14 +116,16 @@ def fit_quality_model(labelled: DataFrame, sample_texts: int = 8192, sample_byte
     Half of each label's texts build its dictionary, in groups of about ``sample_texts`` texts or
     ``sample_bytes`` bytes whose dictionaries are merged.  The other half fits the curve: their measures are
     counted in small cells, so the fit sees every text and the driver a table of bounded size.  A column
-    ``stands_for`` says how many texts a row stands for, if not one.
+    ``stands_for`` says how many texts a row stands for, if not one; ``text_hash`` and ``text_bytes`` are
+    taken from ``labelled_texts`` where they are there.
     """
-    stands_for = F.col("stands_for") if "stands_for" in labelled.columns else F.lit(1.0)
+    given = lambda name, otherwise: F.col(name) if name in labelled.columns else otherwise
     rows = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") > 0)).select(
-        F.col("quality").cast("int").alias("quality"), F.encode("text", "UTF-8").alias("raw"), F.xxhash64("doc_id", "text").alias("order"),
-        stands_for.cast("double").alias("stands_for"))
+        F.col("quality").cast("int").alias("quality"), F.encode("text", "UTF-8").alias("raw"),
+        given("text_hash", _text_hash()).alias("order"), given("text_bytes", F.octet_length("text")).alias("size"),
+        given("stands_for", F.lit(1.0)).cast("double").alias("stands_for"))
     of = {r.quality: r for r in rows.groupBy("quality").agg(
-        F.count("*").alias("texts"), F.sum(F.octet_length("raw")).alias("size"), F.min("order").alias("least"), F.max("order").alias("most"),
+        F.count("*").alias("texts"), F.sum("size").alias("size"), F.min("order").alias("least"), F.max("order").alias("most"),
         F.percentile_approx("order", 0.5).alias("middle")).collect()}
     if len(of) < 2 or any(r.least == r.most for r in of.values()):
         return None
@@ -183,8 +189,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int | None = None) -> DataFrame:
-    """(doc_id, text, quality, stands_for) of all documents that a model may learn from; labels that disagree are left out.
+    """(doc_id, text, quality, stands_for, text_hash, text_bytes) of all documents that a model may learn from.
 
+    Labels that disagree are left out.  Hash and size are taken before texts meet their labels, so
+    whoever needs only these moves no text.
     With ``most``, only so many documents of each label are drawn, by a hash of doc_id.
     Each stands for ``stands_for`` documents of its label.
     """
@@ -196,7 +204,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, most: int | None = None)
         good, bad = (agreed.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for q in (1, 0))
         shares = agreed.groupBy("quality").agg((F.count("*") / F.least(F.count("*"), F.lit(most))).alias("stands_for"))
         drawn = good.union(bad).join(F.broadcast(shares), "quality")
-    return docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "text", "quality", "stands_for")
+    texts = docs.select("doc_id", "text", _text_hash().alias("text_hash"), F.octet_length("text").alias("text_bytes"))
+    # Ids take many times the memory of their compressed files, by which Spark would choose to broadcast them.
+    return texts.join(drawn.hint("merge"), "doc_id").select("doc_id", "text", "quality", "stands_for", "text_hash", "text_bytes")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,6 +81,16 @@ def test_every_labelled_text_is_learned_from(spark):
         assert 900 < sum(t.encode() in content for _, t, q in texts if q == label) < 1100
 
 
+def test_sizes_of_labelled_texts_move_no_text(spark, tmp_path):
+    documents(spark, good_and_bad(30)).write.parquet(f"{tmp_path}/docs")
+    labels = spark.range(30).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    labelled = quality_classifier.labelled_texts(spark.read.parquet(f"{tmp_path}/docs"), labels)
+    plan = labelled.where("length(text) > 0").groupBy("quality").agg(F.sum("text_bytes"), F.min("text_hash"))._jdf.queryExecution().optimizedPlan().toString()
+    joined = re.sub(r"\([^()]*\)", "", plan[plan.index("Join Inner"):].splitlines()[1])  # without the arguments of functions
+    assert "text_bytes#" in joined and " text#" not in joined and "[text#" not in joined
+    assert "Broadcast" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_texts_are_learned_from(spark):
     texts = [" ".join([t] * 150) for t in good_and_bad(24)]
     assert min(map(len, texts)) > 45_000
