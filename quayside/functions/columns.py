@@ -95,9 +95,13 @@ def snake_case_mapping(headers: list[str]) -> list[tuple[int, str, str]]:
     return mapping
 
 
+#: Unicode's white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def email_key(c: str | Column) -> Column:
     """Matching key of an e-mail address: without white space around it, lower-cased; NULL when empty."""
-    k = F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
+    k = F.lower(F.btrim(col(c), F.lit(WHITE_SPACE)))
     return F.when(F.length(k) > 0, k)
 
 
@@ -106,7 +110,7 @@ def phone_key(c: str | Column) -> Column:
 
     Fewer than seven digits give no key (NULL).
     """
-    digits = F.regexp_replace(col(c), r"[^0-9]", "")
+    digits = F.regexp_replace(col(c), r"[^0-9]+", "")
     national = F.when((F.length(digits) == 11) & digits.startswith("1"),
                       F.substring(digits, 2, 10)).otherwise(digits)
     return F.when(F.length(national) >= 7, national)

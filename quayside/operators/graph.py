@@ -3,15 +3,20 @@
 Each round, every node takes the neighbour (or itself) with the smallest hash
 for that round, and the edges are rewritten between the nodes so chosen.  The
 graph shrinks by a constant share each round whatever the order of the node
-names, so the rounds grow with the logarithm of its size.  When no edge is left,
+names, so the rounds grow with the logarithm of its size.  Once one file holds
+all edges that are left, one task links them without more rounds.  Then
 the choices are followed back to the nodes of the first round.  A round's
 choices and edges are checkpointed: a lost executor repeats at most that round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.session import ensure_checkpoint_dir
 
@@ -30,6 +35,25 @@ def _saved(df: DataFrame, most_rows: int) -> DataFrame:
     return (df.coalesce(files) if few else df).checkpoint()
 
 
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, next) for all nodes of the edges (a, b); ``next`` is the same node for all that are connected."""
+    above = {}
+
+    def top(node):
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    kind = None
+    for batch in batches:
+        kind = batch.schema.field("a").type
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+            above[top(a)] = top(b)
+    if kind is not None:
+        nodes = list(above)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array([top(n) for n in nodes], kind)], ["node", "next"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node in ``edges`` (columns a and b, of one type).
 
@@ -43,6 +67,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     live = saved.where("a <> b")
     choices = []
     while size := live.count():
+        if size <= ROWS_PER_FILE:
+            node = live.schema["a"].dataType
+            found = live.select("a", "b").coalesce(1).mapInArrow(_linked, T.StructType([T.StructField("node", node), T.StructField("next", node)]))
+            choices.append((_saved(found, 2 * size), 2 * size))
+            break
         ranked = lambda c, r=len(choices): F.struct(F.xxhash64(F.lit(r), c).alias("rank"), F.col(c).alias("node"))
         both = live.select("a", "b").union(live.select(F.col("b").alias("a"), F.col("a").alias("b")))
         chosen = _saved(both.groupBy("a").agg(F.min(ranked("b")).alias("near"))

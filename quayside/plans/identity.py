@@ -22,9 +22,9 @@ def contact_nodes(dim: DataFrame, shop_customers: DataFrame) -> DataFrame:
 def identity_components(dim: DataFrame, shop_customers: DataFrame) -> DataFrame:
     """Each record with the smallest label of its linked group and the group's size."""
     nodes = contact_nodes(dim, shop_customers)
-    memberships = (nodes.select(F.col("label").alias("node"), F.concat(F.lit("e:"), "email_key").alias("key"))
-                   .unionByName(nodes.select(F.col("label").alias("node"),
-                                             F.concat(F.lit("p:"), "phone_key").alias("key"))))
+    # Exploded, so that each record is read, and its keys are worked out, once for both.
+    memberships = nodes.select(F.col("label").alias("node"), F.explode(F.array(
+        F.concat(F.lit("e:"), "email_key"), F.concat(F.lit("p:"), "phone_key"))).alias("key"))
     linked = components_by_key(memberships)
     assigned = (nodes.join(linked, nodes["label"] == linked["node"], "left")
                 .select("source", "customer_id", F.coalesce("component", "label").alias("component")))

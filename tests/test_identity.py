@@ -1,3 +1,4 @@
+from quayside.operators import graph
 from quayside.operators.graph import components_by_key, connected_components
 from quayside.plans import identity
 from tests.compare import assert_same_rows
@@ -31,6 +32,18 @@ def test_chain_whose_labels_fall_away_from_the_smallest(spark):
     assert got == {**dict.fromkeys(range(200), 0), 500: 500, 501: 501}
 
 
+def test_few_edges_take_no_rounds_and_more_give_the_same(spark, monkeypatch):
+    edges = [(i, i + 1) for i in range(0, 150) if i % 50 != 49] + [(i, 200) for i in range(201, 260)]
+    saved, save = [], graph._saved
+    monkeypatch.setattr(graph, "_saved", lambda df, rows: saved.append(rows) or save(df, rows))
+    for most, steps in ((1000, 1), (100, 4)):
+        monkeypatch.setattr(graph, "ROWS_PER_FILE", most)
+        got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+        assert got == {n: 200 if n >= 200 else n // 50 * 50 for e in edges for n in e}
+        assert len(saved) == steps if steps == 1 else len(saved) >= steps
+        saved.clear()
+
+
 def test_contact_keys(spark):
     # Made-up contact details in different spellings of the same address and number.
     dim = spark.createDataFrame([(1, "\t A@X.test \n", "+1 (555) 010-2000"), (2, "", "555.010.2000"), (3, None, "12-34")],
