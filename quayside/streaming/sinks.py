@@ -32,8 +32,9 @@ class UpdateTable:
         """``foreachBatch`` handler: store one micro-batch's changed groups."""
         rows = updates.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
         if self.partition_by:
-            # Else every task would write a file into nearly every folder.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Else every task would write a file into nearly every folder. Streams run without adaptive
+            # execution, which a rebalance would need.
+            rows = rows.repartition(*self.partition_by)
         write_parquet(rows, self.path, partition_by=[*self.partition_by, BATCH], dynamic_overwrite=True)
 
     def updates(self, spark: SparkSession) -> DataFrame:

@@ -110,6 +110,17 @@ def test_customer_features_equal_batch_and_are_laid_out_by_day(spark, scratch):
         "ds=2025-06-01", "ds=2025-06-02", "ds=2025-06-03"]
 
 
+def test_a_batch_writes_one_file_into_each_day_folder(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    made_up = [line(i, "a", i, "shipped", 1.0, 1.0, D(2025, 6, 1 + i % 3), T(2025, 6, 4, 1)) for i in range(60)]
+    spark.createDataFrame(made_up, ORDER_LINES).write.parquet(landing)
+    table = streams.customer_day_table(os.path.join(scratch, "table"))
+    streams.await_caught_up(streams.start_update_query(streams.customer_day_features(order_line_stream(spark, landing)), table,
+                                                       os.path.join(scratch, "checkpoint")))
+    files = [os.path.dirname(f) for f in table.updates(spark).inputFiles()]
+    assert len(files) == len(set(files)) == 3 and table.current(spark).count() == 60
+
+
 def test_arrival_hourly_windows_align_to_wall_clock_hours(spark, scratch):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # a zone half an hour off whole hours
