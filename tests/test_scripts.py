@@ -45,3 +45,12 @@ def test_a_failing_statement_keeps_earlier_results(spark, scratch):
     with pytest.raises(Exception, match="missing_table"):
         scripts.run_script(spark, "SELECT 1 AS n;\nSELECT * FROM missing_table;\n", scratch)
     assert spark.read.parquet(f"{scratch}/1").count() == 1
+
+
+def test_summary_reads_only_the_amounts(spark, scratch):
+    script = ("SELECT id, NULLIF(id, 1) * 1.5D AS gross FROM range(4);\nSELECT id FROM range(7) ORDER BY id DESC;\n"
+              "SELECT id FROM range(3) WHERE id > 5;\nSELECT id AS gross FROM range(3) WHERE id > 5;\nVALUES (1, NULL), (1, 'a');\n")
+    found = scripts.summary(spark, scripts.run_script(spark, script, scratch))
+    assert [tuple(r) for r in found.collect()] == [(1, 4, 7.5), (2, 7, None), (3, 0, None), (4, 0, None), (5, 2, None)]
+    assert dict(found.dtypes) == {"statement": "int", "rows": "bigint", "gross": "double"}
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"1", "4"}
