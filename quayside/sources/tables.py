Write each arrival day's new lines together (stream_order_dedup)

Symptom: Every batch was shuffled a second time for the comparison with earlier lines, even when there were none of its arrival days, and every task then wrote a small file into nearly every day folder.
Evidence: With 3.0 million order lines in three runs, each batch's comparison listed all folders of the table, and the finished table took 650 tasks to read.
Fix: Only the folders of the batch's own arrival days are listed and compared, and without any the comparison is left out. The second shuffle now gathers the lines of a day, and adaptive execution splits busy days.
Effect: at 1 GB of input CPU 1352 -> 785 s, shuffle 4.58 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 6.69 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5071 -> 3689 s, shuffle 26.46 -> 25.42 GB, spill 7.14 -> 7.46 GB, read 40.43 -> 39.85 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1140 -> 925 s, shuffle 4.44 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 6.68 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -28,15 +28,18 @@ def is_missing_path(error: AnalysisException) -> bool:
     return condition() == "PATH_NOT_FOUND"
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType, base_path: str | None = None) -> DataFrame:
     """Scan Parquet at ``path``; a path that does not exist reads as an empty table.
 
+    When ``path`` names some folders of a partitioned table, ``base_path`` is the table's
+    own folder, so that the partition columns are kept.
+
     Only a missing path is forgiven.  Any other read error (a corrupt file, a
     permission problem) propagates, so a broken input never silently turns
     into an empty one.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**({"basePath": base_path} if base_path else {})).schema(schema).parquet(path)
     except AnalysisException as error:
         if is_missing_path(error):
             return spark.createDataFrame([], schema)

@@ -50,6 +50,7 @@ LATE_CUTOFF = T.StructType([T.StructField("ds", T.DateType()), T.StructField("li
 CATCH_UP = {"availableNow": True}
 _EVENT_TIME = "_event_time"
 _ARRIVAL_DAY, _BATCH = "arrival_day", "batch"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # Spark's name for the folder of a NULL partition value
 _WRITTEN_LINES = T.StructType([*ORDER_LINES.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_ARRIVAL_DAY, T.DateType())])
 
 
@@ -146,8 +147,9 @@ def start_distinct_query(lines: DataFrame, output_dir: str, checkpoint_dir: str,
     """Write each line the first time that a line equal in every column arrives, in whatever order.
 
     Copies share their arrival time, so a batch is compared only with the lines
-    written earlier for its own arrival days.  Each batch has a folder of its own,
-    which a replay of the batch overwrites.
+    written earlier for its own arrival days.  Only the folders of these days are
+    listed and read; without any, the batch is written as it is.  Each batch has a
+    folder of its own, which a replay of the batch overwrites.
     """
     columns = ORDER_LINES.fieldNames()
 
@@ -155,13 +157,16 @@ def start_distinct_query(lines: DataFrame, output_dir: str, checkpoint_dir: str,
         spark = batch.sparkSession
         rows = batch.select(*columns).distinct().withColumn(_ARRIVAL_DAY, F.to_date("arrived_at")).persist()
         days = [r[0] for r in rows.select(_ARRIVAL_DAY).distinct().collect()]  # bounded by the calendar
-        held = F.col(_ARRIVAL_DAY)
-        earlier = read_parquet_or_empty(spark, output_dir, _WRITTEN_LINES).where(
-            (F.col(_BATCH) < batch_id) & (held.isin([d for d in days if d]) | (held.isNull() & F.lit(None in days))))
-        old, same = earlier.alias("old"), F.lit(True)
-        for c in columns:
-            same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
-        (rows.alias("new").join(old, same, "left_anti").write.mode("overwrite").partitionBy(_ARRIVAL_DAY)
+        folders = ",".join(str(day or _NULL_FOLDER) for day in days or [None])
+        earlier = read_parquet_or_empty(spark, f"{output_dir}/{_BATCH}=*/{_ARRIVAL_DAY}={{{folders}}}", _WRITTEN_LINES, base_path=output_dir)
+        new = rows
+        if earlier.inputFiles():
+            same = F.lit(True)
+            for c in columns:
+                same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+            new = rows.alias("new").join(earlier.where(F.col(_BATCH) < batch_id).alias("old"), same, "left_anti")
+        # Else every task would write a file into nearly every folder.
+        (new.hint("rebalance", _ARRIVAL_DAY).write.mode("overwrite").partitionBy(_ARRIVAL_DAY)
          .option("compression", "zstd").option("partitionOverwriteMode", "static").parquet(f"{output_dir}/{_BATCH}={batch_id}"))
         rows.unpersist()
 

@@ -7,6 +7,7 @@ restarted between landings; the final tables must equal the batch results.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -170,6 +171,32 @@ def test_dedup_emits_each_distinct_line_once_across_restarts(spark, scratch):
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
 
 
+def test_dedup_writes_one_file_per_arrival_day_and_batch(spark, scratch):
+    """Made-up lines of five arrival days and of none; the second landing repeats half of the first."""
+    landing, out, checkpoint = (os.path.join(scratch, name) for name in ("landing", "table", "checkpoint"))
+
+    def catch_up():
+        streams.await_caught_up(streams.start_distinct_query(order_line_stream(spark, landing), out, checkpoint))
+
+    def land(numbers):
+        lines = [line(n, "A", None, "new", 1.5, None, D(2025, 6, 1), T(2025, 6, n % 6, 12) if n % 6 else None) for n in numbers]
+        spark.createDataFrame(lines, ORDER_LINES).write.mode("append").parquet(landing)
+        catch_up()
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land(range(600))
+        land(range(300, 900))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for batch in (0, 1):
+        assert len(glob.glob(f"{out}/batch={batch}/arrival_day=*")) == len(glob.glob(f"{out}/batch={batch}/*/*.parquet")) == 6
+    for name in ("1", ".1.crc"):  # as if the last run had stopped before it could note its end
+        os.remove(os.path.join(checkpoint, "commits", name))
+    catch_up()
+    assert sorted(r.order_id for r in streams.read_distinct_lines(spark, out).collect()) == list(range(900))
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_event_time_round_trips_the_wall_clock(spark, zone):
     from quayside.functions.columns import event_time, wall_clock
