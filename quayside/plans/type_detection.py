@@ -1,8 +1,9 @@
 """Loading CSV exports that come without a schema.
 
-Every value of every column is tested against each type in one aggregate over the
+The narrowest type of every value of every column is found in one aggregate over the
 files, so a single misfit anywhere rules a type out, wherever it stands.  The files
-are then stored as a table with the types found.
+are then read once more and stored as a table with the types found, which are known
+only after the last value.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from quayside.sources.files import read_csv, read_csv_header
 
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+TYPES = ["bigint", "double", "date", "timestamp", "string"]
 
 
 def type_tests(value: Column) -> dict[str, Column]:
@@ -28,23 +30,31 @@ def type_tests(value: Column) -> dict[str, Column]:
     }
 
 
+def narrowest_type(value: Column) -> Column:
+    """Position in ``TYPES`` of the first type that a text reads as; NULL for NULL and empty text."""
+    # Numbers and dates start with a sign, a point or a digit, which all sort between + and :.
+    kind = F.when(~value.between("+", ":"), TYPES.index("string"))
+    for name, fits in type_tests(value).items():
+        kind = kind.when(fits, TYPES.index(name))
+    return F.when(F.length(value) > 0, kind.otherwise(TYPES.index("string")))
+
+
 def detect_types(texts: DataFrame) -> DataFrame:
     """One row per column of ``texts`` (all strings): column_name, position, detected_type, filled, missing.
 
     NULL and empty text are missing.  The type is the first that every filled value
     fits, else (and without filled values) string.
     """
-    columns = texts.sparkSession.createDataFrame(list(enumerate(texts.columns)), "at int, column_name string")
-    value = F.col("value")
+    names = F.array(*[F.lit(name) for name in texts.columns])
+    columns = texts.sparkSession.range(0, 1, 1, 1).select(F.posexplode(names).alias("at", "column_name"))
     cells = texts.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in texts.columns])).alias("at", "value"))
-    tests = type_tests(value)
-    counts = cells.groupBy("at").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.length(value) > 0).alias("filled"),
-                                     *[F.count_if(fits).alias(name) for name, fits in tests.items()])
-    kind = F.lit("string")
-    for name in reversed(tests):
-        kind = F.when((F.col("filled") > 0) & (F.col(name) == F.col("filled")), F.lit(name)).otherwise(kind)
+    counts = (cells.select("at", narrowest_type(F.col("value")).alias("type")).groupBy("at")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count("type").alias("filled"), F.min("type").alias("least"), F.max("type").alias("most")))
+    # Values of two types are texts, unless all are numbers: whole ones read as double, too.
+    fits_all = (F.col("least") == F.col("most")) | (F.col("most") == TYPES.index("double"))
+    kind = F.when(fits_all, F.get(F.array(*[F.lit(name) for name in TYPES]), F.col("most"))).otherwise("string")
     filled = F.coalesce("filled", F.lit(0))
-    return columns.join(counts, "at", "left").select(
+    return columns.join(F.broadcast(counts), "at", "left").select(  # one row per column
         "column_name", (F.col("at") + 1).alias("position"), kind.alias("detected_type"), filled.alias("filled"),
         (F.coalesce("rows", F.lit(0)) - filled).alias("missing")).orderBy("position")
 
